@@ -120,4 +120,6 @@ class PayloadCatalog:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return metrics.landing_category_metrics(self.stats, self.verdicts)
+        """Metrics per valid body and category, with the body's endpoint."""
+        endpoints = self.verdicts.select("run_id", "landed_at", "source_endpoint")
+        return metrics.landing_category_metrics(self.stats, self.verdicts).join(endpoints, ["run_id", "landed_at"])
