@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepulse.operators import metrics, products, validation
-from pricepulse.session import work_root
+from pricepulse.session import materialize
 from pricepulse.sources import payloads
 from pricepulse.sources.tables import read_table
 
@@ -41,11 +41,10 @@ class FlatCatalog:
 
     @cached_property
     def stats(self) -> DataFrame:
-        """Per (landing, name) aggregate, materialized once in the shared
-        checkpoint folder: verdicts, metrics and audits all read it, and it is
-        small (landings x categories) next to the product rows."""
-        work_root(self.rows.sparkSession)
-        return validation.category_stats(self.normalized).checkpoint(eager=True)
+        """Per (landing, name) aggregate, written once to the shared work
+        folder: verdicts, metrics and audits all read it, and it is small
+        (landings x categories) next to the product rows."""
+        return materialize(validation.category_stats(self.normalized), "landing-category-stats")
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -93,8 +92,7 @@ class PayloadCatalog:
 
     @cached_property
     def stats(self) -> DataFrame:
-        work_root(self.payloads.sparkSession)
-        return validation.category_stats(self.normalized).checkpoint(eager=True)
+        return materialize(validation.category_stats(self.normalized), "body-category-stats")
 
     @cached_property
     def verdicts(self) -> DataFrame:

@@ -55,3 +55,16 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared work root."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table in the shared work folder and read it back.
+
+    This cuts the lineage like a checkpoint but runs the plan a single time
+    (an eager checkpoint computes it twice), and later readers get column
+    pruning and filter pushdown on the written files.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
