@@ -76,11 +76,17 @@ def element_rows(parsed: DataFrame) -> DataFrame:
     each of id, title, price and category its variant value, JSON type
     (``absent`` when the key is missing) and text.
     """
-    literals = F.when(F.col("elements").isNotNull(), F.from_json("body", "array<map<string,string>>"))
+    # Zip each element with its own literal map before exploding, so an
+    # element row never carries the whole body's parse (which would copy a
+    # body once per element).  A body whose literals fail to parse zips with
+    # an empty array and its elements get null literals.
+    literals = F.coalesce(
+        F.from_json("body", "array<map<string,string>>"), F.array().cast("array<map<string,string>>"))
     exploded = (
         parsed.where(F.col("elements").isNotNull())
-        .select(*LANDING, "source_endpoint", literals.alias("literals"),
-                F.posexplode("elements").alias("pos", "el"))
+        .select(*LANDING, "source_endpoint",
+                F.posexplode(F.arrays_zip(F.col("elements").alias("el"), literals.alias("lit"))).alias("pos", "pair"))
+        .select(*LANDING, "source_endpoint", "pos", F.col("pair.el").alias("el"), F.col("pair.lit").alias("lit"))
     )
     el = F.col("el")
     is_obj = _is_object(el)
@@ -91,7 +97,7 @@ def element_rows(parsed: DataFrame) -> DataFrame:
     ]
     for name in _FIELDS:
         value = F.when(is_obj, J.field(el, name))
-        literal = F.try_element_at(F.try_element_at(F.col("literals"), F.col("pos") + 1), F.lit(name))
+        literal = F.try_element_at(F.col("lit"), F.lit(name))
         vtype = J.json_type(value)
         cols += [
             value.alias(f"{name}_v"),
