@@ -24,9 +24,16 @@ def json_type(v: Column) -> Column:
 
     SQL null (an absent value) stays null.
     """
-    schema = F.schema_of_variant(v)
+    return type_of_schema(F.schema_of_variant(v), v.isNull())
+
+
+def type_of_schema(schema: Column, is_null: Column) -> Column:
+    """JSON type name from a variant's ``schema_of_variant`` text.
+
+    ``is_null`` marks SQL null (an absent value), which has no type.
+    """
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
+        F.when(is_null, F.lit(None).cast("string"))
         .when(schema.startswith("OBJECT"), F.lit("object"))
         .when(schema.startswith("ARRAY"), F.lit("array"))
         .when(schema == F.lit("STRING"), F.lit("string"))

@@ -88,23 +88,34 @@ def element_rows(parsed: DataFrame) -> DataFrame:
                 F.posexplode(F.arrays_zip(F.col("elements").alias("el"), literals.alias("lit"))).alias("pos", "pair"))
         .select(*LANDING, "source_endpoint", "pos", F.col("pair.el").alias("el"), F.col("pair.lit").alias("lit"))
     )
-    el = F.col("el")
-    is_obj = _is_object(el)
-    cols = [
-        *LANDING, "source_endpoint",
+    # Each step below reads plain columns of the step before, so every
+    # variant is inspected once and the expression trees stay small.
+    located = exploded.select(
+        *LANDING, "source_endpoint", "el", "lit",
         (F.col("pos") + 1).cast("bigint").alias("position"),
-        J.json_type(el).alias("element_type"),
-    ]
+        F.schema_of_variant("el").alias("el_schema"),
+    )
+    is_obj = F.col("el_schema").startswith("OBJECT")
+    fields = located.select(
+        *LANDING, "source_endpoint", "position",
+        J.type_of_schema(F.col("el_schema"), F.col("el").isNull()).alias("element_type"),
+        is_obj.alias("is_obj"),
+        *[F.when(is_obj, J.field(F.col("el"), name)).alias(f"{name}_v") for name in _FIELDS],
+        *[F.try_element_at(F.col("lit"), F.lit(name)).alias(f"{name}_lit") for name in _FIELDS],
+    )
+    typed = fields.select(
+        *fields.columns,
+        *[J.json_type(F.col(f"{name}_v")).alias(f"{name}_jt") for name in _FIELDS],
+    )
+    cols = [*LANDING, "source_endpoint", "position", "element_type"]
     for name in _FIELDS:
-        value = F.when(is_obj, J.field(el, name))
-        literal = F.try_element_at(F.col("lit"), F.lit(name))
-        vtype = J.json_type(value)
+        value, vtype = F.col(f"{name}_v"), F.col(f"{name}_jt")
         cols += [
-            value.alias(f"{name}_v"),
-            F.when(is_obj, F.coalesce(vtype, F.lit("absent"))).alias(f"{name}_type"),
-            J.text_of(value, vtype, literal).alias(f"{name}_text"),
+            value,
+            F.when(F.col("is_obj"), F.coalesce(vtype, F.lit("absent"))).alias(f"{name}_type"),
+            J.text_of(value, vtype, F.col(f"{name}_lit")).alias(f"{name}_text"),
         ]
-    return exploded.select(*cols)
+    return typed.select(*cols)
 
 
 def payload_products(elements: DataFrame) -> DataFrame:
