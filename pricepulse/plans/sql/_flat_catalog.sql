@@ -1,6 +1,7 @@
 -- Shared steps over flattened landings: cleaned rows, parsed prices, product
 -- rules, per-landing verdicts (error null when valid) and the matched products
--- of valid landings with exact prices.  Statements that start with
+-- of valid landings with exact prices, and their per-category metrics
+-- (mean rounded half-up once from prices in 10^-12 units).  Statements that start with
 -- '-- with: _flat_catalog' continue these CTEs.
 WITH products AS (
     SELECT DISTINCT run_id, landed_at, position, product_id, title, price_raw, category, category_type
@@ -84,8 +85,18 @@ verdicts AS (
     LEFT JOIN name_checks c USING (run_id, landed_at)
 ),
 matched AS (
-    SELECT r.run_id, r.landed_at, r.category, (r.price * 1000000000000)::HUGEINT AS units, r.price
+    SELECT r.run_id, r.landed_at, r.position, r.product_id, r.category,
+           (r.price * 1000000000000)::HUGEINT AS units, r.price
     FROM ruled r
     JOIN verdicts v ON v.run_id = r.run_id AND v.landed_at = r.landed_at AND v.error IS NULL
     WHERE r.category_type = 'string' AND r.category = r.tname
+),
+metrics AS (
+    SELECT run_id, landed_at, category,
+           (((2 * sum(units) + count(*) * 10000000000) // (2 * count(*) * 10000000000))::DECIMAL(18,0) / 100)::DECIMAL(12,2) AS avg_price,
+           min(price)::DECIMAL(12,2) AS min_price,
+           max(price)::DECIMAL(12,2) AS max_price,
+           count(*) AS product_count
+    FROM matched
+    GROUP BY run_id, landed_at, category
 )

@@ -1,11 +1,3 @@
 -- with: _flat_catalog
--- Exact per-category price metrics of valid landings, rounded half-up once.
--- Prices become integers of 10^-12 units so that the mean is an exact
--- integer division: cents = floor((2 * sum + n * 10^10) / (2 * n * 10^10)).
-SELECT run_id, landed_at, category,
-       (((2 * sum(units) + count(*) * 10000000000) // (2 * count(*) * 10000000000))::DECIMAL(18,0) / 100)::DECIMAL(12,2) AS avg_price,
-       min(price)::DECIMAL(12,2) AS min_price,
-       max(price)::DECIMAL(12,2) AS max_price,
-       count(*) AS product_count
-FROM matched
-GROUP BY run_id, landed_at, category
+-- Exact per-category price metrics of valid landings.
+SELECT * FROM metrics
