@@ -75,7 +75,13 @@ class PayloadCatalog:
 
     @cached_property
     def checks(self) -> DataFrame:
-        return payloads.payload_checks(self.parsed)
+        """Structural verdict per body, written once to the shared work folder.
+
+        Parsing is the costly step over bodies; the product filter and the
+        publish verdicts both read this small table (one row per landing)
+        instead of parsing every body again.
+        """
+        return materialize(payloads.payload_checks(self.parsed), "body-checks")
 
     @cached_property
     def elements(self) -> DataFrame:
