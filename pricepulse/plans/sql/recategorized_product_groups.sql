@@ -1,5 +1,6 @@
 -- Connected components of trimmed category names linked by a product
--- (source_id of its run, product_id) that carried both.
+-- (source_id of its run, product_id) that carried both; rows of runs missing
+-- from fetch_runs have no source and link nothing.
 WITH RECURSIVE pairs AS (
     SELECT DISTINCT r.source_id, p.product_id,
            trim(p.category, chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||chr(8198)||chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288)) AS name
@@ -9,7 +10,7 @@ WITH RECURSIVE pairs AS (
 links AS (
     SELECT DISTINCT a.name AS a, b.name AS b
     FROM pairs a JOIN pairs b
-      ON a.source_id IS NOT DISTINCT FROM b.source_id AND a.product_id = b.product_id AND a.name <> b.name
+      ON a.source_id = b.source_id AND a.product_id = b.product_id AND a.name <> b.name
 ),
 reach(name, other) AS (
     SELECT DISTINCT a, a FROM links
