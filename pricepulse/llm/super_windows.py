@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 KINDS = {T.LongType: pa.int64(), T.StringType: pa.string(), T.BinaryType: pa.binary()}
 BASE = 0x9E3779B97F4A7C15
 BATCH_BYTES = 4_000_000
-BUCKET_BYTES = 8_000_000  # text of the documents whose windows one bucket gets, on average
+BUCKET_BYTES = 2_000_000  # text of the documents whose windows one bucket gets, on average
 
 
 @dataclass(frozen=True)
@@ -66,10 +66,12 @@ class RangeHash:
     """64-bit hashes of any byte ranges of a text, equal for equal bytes."""
 
     def __init__(self, text: np.ndarray):
-        size = 1 << max(22, int(len(text)).bit_length())
-        powers, self.inverse = _powers(size)
+        powers, self.inverse = _powers(1 << max(22, int(len(text)).bit_length()))
         self.sums = np.zeros(len(text) + 1, np.uint64)
-        np.cumsum((text.astype(np.uint64) + np.uint64(1)) * powers[:len(text)], out=self.sums[1:])
+        terms = self.sums[1:]
+        np.add(text, np.uint64(1), out=terms)
+        terms *= powers[:len(text)]
+        np.cumsum(terms, out=terms)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         h = (self.sums[ends] - self.sums[starts]) * self.inverse[starts]
