@@ -53,28 +53,38 @@ class Windows:
         return b" " if self.words else b""
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of BASE and of its inverse modulo 2^64."""
-    factor = np.full(size, BASE, np.uint64)
-    inverse = np.full(size, pow(BASE, -1, 1 << 64), np.uint64)
-    factor[0] = inverse[0] = 1
-    return np.cumprod(factor), np.cumprod(inverse)
+BLOCK = 4096
+
+
+@lru_cache(maxsize=4)
+def _powers(factor: int, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``factor`` modulo 2^64: the first BLOCK, and those of each block's first place."""
+    low = np.full(BLOCK, factor, np.uint64)
+    high = np.full(blocks, pow(factor, BLOCK, 1 << 64), np.uint64)
+    low[0] = high[0] = 1
+    return np.cumprod(low), np.cumprod(high)
 
 
 class RangeHash:
     """64-bit hashes of any byte ranges of a text, equal for equal bytes."""
 
     def __init__(self, text: np.ndarray):
-        powers, self.inverse = _powers(1 << max(22, int(len(text)).bit_length()))
+        blocks = len(text) // BLOCK + 1
+        low, high = _powers(BASE, 1 << blocks.bit_length())
+        self.inverse = _powers(pow(BASE, -1, 1 << 64), 1 << blocks.bit_length())
         self.sums = np.zeros(len(text) + 1, np.uint64)
         terms = self.sums[1:]
         np.add(text, np.uint64(1), out=terms)
-        terms *= powers[:len(text)]
+        for block, at in enumerate(range(0, len(text), BLOCK)):
+            part = terms[at:at + BLOCK]
+            part *= low[:len(part)] * high[block]
         np.cumsum(terms, out=terms)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        h = (self.sums[ends] - self.sums[starts]) * self.inverse[starts]
+        low, high = self.inverse
+        h = self.sums[ends] - self.sums[starts]
+        h *= low[starts % BLOCK]
+        h *= high[starts // BLOCK]
         h ^= h >> np.uint64(32)
         h *= np.uint64(0xD6E8FEB86659FD93)
         return h ^ (h >> np.uint64(32))
