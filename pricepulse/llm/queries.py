@@ -4,9 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-
-from pricepulse.llm import bpe, exact_dedup, packing, quality, sharding, simhash, substring_dedup
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricepulse.llm import (
+    bpe,
+    byte_dedup,
+    exact_dedup,
+    language,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
 from pricepulse.sources.tables import table_path
 
 
@@ -14,6 +26,30 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def _fold(folds: int) -> Column:
+    """The part, of ``folds``, that a document belongs to by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes without the passages that earlier documents have."""
+    return byte_dedup.removal_digests(_documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language; a quarter of the documents is held out from learning."""
+    docs = _documents(spark, data_dir)
+    found = language.identify(docs, language.fit(docs, _fold(4) != 2))
+    return found.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; a fifth of the documents is held out from learning."""
+    docs, labels = _documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels"))
+    scored = toxicity.score_documents(docs, toxicity.fit(docs, labels, _fold(5) != 0))
+    return scored.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of every document's ids and decoded bytes."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

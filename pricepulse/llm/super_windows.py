@@ -42,6 +42,18 @@ class Windows:
         spaces = np.flatnonzero(packed == 32)
         return np.append(0, spaces + 1), np.append(spaces, len(packed))
 
+    def grams(self, packed: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash of each ``gram`` consecutive units; byte grams have 8 to 16 bytes."""
+        if self.words:
+            return RangeHash(packed).of(starts[:len(starts) - self.gram + 1], ends[self.gram - 1:])
+        eight = np.ndarray(max(len(packed) - 7, 0), "<u8", packed, strides=(1,))
+        h = eight[:len(packed) - self.gram + 1] * np.uint64(BASE)
+        h ^= eight[self.gram - 8:]
+        h *= np.uint64(0xD6E8FEB86659FD93)
+        h ^= h >> np.uint64(32)
+        h *= np.uint64(0xFF51AFD7ED558CCD)
+        return h
+
     def pack(self, text: bytes) -> bytes:
         return b" ".join(text.split()) if self.words else text
 
@@ -109,8 +121,7 @@ def cut_strings(packed: np.ndarray, counts: np.ndarray, windows: Windows) -> tup
     starts, ends = windows.units(packed)
     if len(starts) < windows.length:
         return (np.zeros(0, np.int64),) * 6
-    grams = RangeHash(packed).of(starts[:len(starts) - windows.gram + 1], ends[windows.gram - 1:])
-    smallest = sliding_minimum(grams, windows.length - windows.gram + 1)
+    smallest = sliding_minimum(windows.grams(packed, starts, ends), windows.length - windows.gram + 1)
     text_of = np.repeat(np.arange(len(counts)), counts)
     inside = text_of[:len(smallest)] == text_of[windows.length - 1:]
     first = inside.copy()
@@ -128,7 +139,20 @@ def bucket_count(docs: DataFrame) -> int:
     return max(1, -(-total // BUCKET_BYTES))
 
 
-BUCKETED = "bucket int, docs binary, firsts binary, counts binary, text binary, copies binary"
+BUCKETED = "bucket int, strings binary, text binary, copies binary"
+
+
+def _squeeze(docs: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> bytes:
+    """Three columns of numbers, the first one ascending, in few bytes."""
+    table = np.stack([np.diff(docs, prepend=0), firsts, counts]).astype("<i8")
+    return zstandard.compress(table.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _expand(blob: bytes) -> np.ndarray:
+    """The columns given to ``_squeeze``, shape (3, n)."""
+    table = np.frombuffer(zstandard.decompress(blob), np.uint8).reshape(8, -1).T.copy().view("<i8").reshape(3, -1)
+    table[0] = np.cumsum(table[0])
+    return table
 
 
 def send_windows(docs: DataFrame, windows: Windows, buckets: int) -> DataFrame:
@@ -159,13 +183,12 @@ def send_windows(docs: DataFrame, windows: Windows, buckets: int) -> DataFrame:
             copy = owner > smallest
             sent = mine[~copy]
             text = windows.joint.join([s for s, c in zip(strings, copy.tolist()) if not c])
-            copied = np.stack([owner[copy], firsts[mine][copy], sizes[mine][copy]]).astype("<i8")
-            rows.append((int(bucket), owners[sent].astype("<i8").tobytes(), firsts[sent].astype("<i4").tobytes(),
-                         sizes[sent].astype("<i4").tobytes(), zstandard.compress(text, 3), copied.tobytes()))
-        columns = list(zip(*rows)) or [[]] * 6
+            rows.append((int(bucket), _squeeze(owners[sent], firsts[sent], sizes[sent]), zstandard.compress(text, 3),
+                         _squeeze(owner[copy], firsts[mine][copy], sizes[mine][copy])))
+        columns = list(zip(*rows)) or [[]] * 4
         return pa.RecordBatch.from_arrays(
             [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(columns)],
-            ["bucket", "docs", "firsts", "counts", "text", "copies"])
+            ["bucket", "strings", "text", "copies"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, ids, held = [], [], 0
@@ -196,11 +219,8 @@ class Bucket:
 
 
 def open_bucket(table: pa.Table, windows: Windows) -> Bucket:
-    def column(name: str, kind: str) -> np.ndarray:
-        return np.frombuffer(b"".join(table.column(name).to_pylist()), kind).astype(np.int64)
-
-    docs, firsts, counts = column("docs", "<i8"), column("firsts", "<i4"), column("counts", "<i4")
-    copies = [np.frombuffer(c, "<i8").reshape(3, -1) for c in table.column("copies").to_pylist()]
+    docs, firsts, counts = np.concatenate([_expand(c) for c in table.column("strings").to_pylist()], axis=1)
+    copies = [_expand(c) for c in table.column("copies").to_pylist()]
     text = windows.joint.join([t for t in map(zstandard.decompress, table.column("text").to_pylist()) if t])
     order = np.argsort(docs, kind="stable")
     if len(order):
