@@ -14,6 +14,21 @@ def parse_body(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
+# Everything up to the next number outside strings, then the number.  The
+# possessive quantifiers (``++``, ``*+``) keep long texts from using up the stack.
+_NUMBER = r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
+def with_quoted_numbers(text: Column) -> Column:
+    """A JSON text with its numbers as strings, so that a reader leaves them as written."""
+    return F.regexp_replace(text, _NUMBER, '$1"$2"')
+
+
+def element_texts(text: Column) -> Column:
+    """The JSON text of each element of an array; null for any other root."""
+    return F.from_json(text, "array<string>", {"allowNonNumericNumbers": "false"})
+
+
 def as_array(v: Column) -> Column:
     """The elements of a JSON array as ``array<variant>``; null for any other root."""
     return F.try_variant_get(v, "$", "array<variant>")

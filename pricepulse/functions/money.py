@@ -15,6 +15,9 @@ WIDE_TYPE = "decimal(38,12)"
 
 # Stored money is NUMERIC(12,2): anything at or above 10^10 does not fit.
 MONEY_LIMIT = Decimal("10000000000")
+# The smallest value that rounds to 10^10, and the largest amount below it.
+ROUNDS_TO_LIMIT = Decimal("9999999999.995")
+LARGEST = Decimal("9999999999.99")
 
 # A decimal literal as Python's Decimal() accepts it (NaN and Infinity aside):
 # optional sign, digits with single underscores between them, an optional
@@ -50,6 +53,8 @@ def price_columns(raw: Column | str, parsable: Column | None = None) -> tuple[Co
     mantissa = F.regexp_extract(cleaned, r"^[+-]?([0-9.]*)", 1)
     negative = cleaned.startswith("-") & mantissa.rlike("[1-9]")
     wide = cleaned.try_cast(WIDE_TYPE)
+    # Digits beyond the 38th are cut, not rounded, so no value is lifted to the limit.
+    finest = F.regexp_replace(cleaned, r"^([+-]?[0-9.]{38})[0-9]+", "$1").try_cast("decimal(38,27)")
     numeric = stripped.rlike(NUMERIC_PATTERN)
     if parsable is not None:
         numeric = parsable & numeric
@@ -57,7 +62,7 @@ def price_columns(raw: Column | str, parsable: Column | None = None) -> tuple[Co
         F.when(raw.isNull() | (raw == ""), F.lit(MISSING))
         .when(~numeric, F.lit(NON_NUMERIC))
         .when(negative, F.lit(NEGATIVE))
-        .when(wide.isNull() | (F.round(wide, 2) >= F.lit(MONEY_LIMIT)), F.lit(OUT_OF_RANGE))
+        .when(wide.isNull() | finest.isNull() | (finest >= F.lit(ROUNDS_TO_LIMIT)), F.lit(OUT_OF_RANGE))
         .otherwise(F.lit(OK))
     )
     price = F.when(status == F.lit(OK), wide.cast(PRICE_TYPE))
@@ -84,10 +89,14 @@ def half_up_quotient(numerator: Column | str, denominator: Column | str, scale:
 
 
 def to_money(col: Column | str) -> Column:
-    """Round an exact decimal half-up to cents as ``DECIMAL(12,2)``."""
-    return F.round(_c(col), 2).cast(MONEY_TYPE)
+    """Round an exact decimal half-up to cents as ``DECIMAL(12,2)``.
+
+    Prices keep 12 fractional digits, so one just below the limit may round to
+    it; it counts as the largest amount.
+    """
+    return F.least(F.round(_c(col), 2), F.lit(LARGEST)).cast(MONEY_TYPE)
 
 
 def money_mean(total: Column | str, count: Column | str) -> Column:
     """Mean price in cents from an exact total and a count, rounded once."""
-    return half_up_quotient(total, count, 2).cast(MONEY_TYPE)
+    return F.least(half_up_quotient(total, count, 2), F.lit(LARGEST)).cast(MONEY_TYPE)

@@ -145,6 +145,16 @@ def report(snapshot: DataFrame) -> DataFrame:
     ).orderBy(F.desc("metric_date"), F.asc("category"))
 
 
+def register_views(snapshot: DataFrame) -> None:
+    """Make the report and the audit of repeated keys readable by name in SQL.
+
+    They are the temporary views ``price_report`` and ``price_duplicate_keys``
+    of the session.
+    """
+    report(snapshot).createOrReplaceTempView("price_report")
+    duplicate_keys(snapshot).createOrReplaceTempView("price_duplicate_keys")
+
+
 def constraint_violations(snapshot: DataFrame) -> DataFrame:
     """One row per stored snapshot row and table rule it breaks."""
     required = [c for c in SNAPSHOT_COLUMNS if c != "run_id"]

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricepulse.functions.text import is_missing
 from pricepulse.operators import metrics, products, validation
 from pricepulse.session import materialize
 from pricepulse.sources import payloads
@@ -33,7 +34,11 @@ class FlatCatalog:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return products.clean_landed_rows(self.rows)
+        """Landed rows without copies.  Only whether a title is there matters, so its text is not shuffled."""
+        rows = self.rows
+        if "title" in rows.columns:
+            rows = rows.withColumn("title", F.when(~is_missing("title"), F.lit("present")))
+        return products.clean_landed_rows(rows)
 
     @cached_property
     def normalized(self) -> DataFrame:

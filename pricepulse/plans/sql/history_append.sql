@@ -10,7 +10,7 @@
 ),
 keyed AS (
     SELECT *, sha256(concat_ws('|', '20260801T000000000000', 'products', run_id,
-                               strftime(landed_at, '%Y-%m-%dT%H:%M:%S.%f'))) AS publish_id
+                               epoch_us(landed_at)::VARCHAR)) AS publish_id
     FROM stamped
     WHERE metric_date IS NOT NULL
 ),

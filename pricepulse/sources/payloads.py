@@ -4,9 +4,9 @@ A landing is a distinct ``(run_id, fetched_at)``; shipped copies of a body row
 are dropped once.  One body is one JSON array, which cannot be split, so a
 body is the unit of parallelism: many bodies spread over many tasks.
 
-Structure and types come from a variant parse.  Number literals are also read
-through ``from_json`` into strings, which keeps their written form (``47.0``
-rather than the normalized ``47``) for the raw-price text.
+Structure and types come from a variant parse.  The text of numbers is read
+from a copy of the body in which they are quoted, which keeps their written
+form (``19.90``, ``1e2``) for the raw-price text and exact arithmetic.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ OK = "ok"
 
 LANDING = ["run_id", "fetched_at"]
 TITLE_CHARS = 200
+VARIANT_BYTES = 64 << 20  # a larger body may not fit one variant
 
 
 def distinct_landings(payloads: DataFrame) -> DataFrame:
@@ -35,9 +36,17 @@ def distinct_landings(payloads: DataFrame) -> DataFrame:
 
 
 def with_parsed(landings: DataFrame) -> DataFrame:
-    """Add ``doc`` (variant, null if malformed) and ``elements`` (null unless an array)."""
-    doc = J.parse_body(F.col("body"))
-    return landings.withColumn("doc", doc).withColumn("elements", J.as_array(F.col("doc")))
+    """Add ``doc`` (variant), ``elements`` (null unless an array) and ``malformed``.
+
+    A body too large for one variant has no ``doc``; it is parsed element by
+    element.
+    """
+    parts = F.transform(J.element_texts(F.col("body")), J.parse_body)
+    by_element = F.when(F.octet_length("body") > VARIANT_BYTES, F.when(F.forall(parts, lambda v: v.isNotNull()), parts))
+    doc = F.col("doc")
+    return (landings.withColumn("doc", J.parse_body(F.col("body")))
+            .withColumn("elements", F.when(doc.isNotNull(), J.as_array(doc)).otherwise(by_element))
+            .withColumn("malformed", doc.isNull() & F.col("elements").isNull()))
 
 
 def _is_object(v):
@@ -52,7 +61,7 @@ def payload_checks(parsed: DataFrame) -> DataFrame:
         F.transform(elements, lambda x, i: F.when(~_is_object(x), i + 1)), lambda p: p.isNotNull())
     first_bad = F.array_min(bad_positions)
     verdict = (
-        F.when(F.col("doc").isNull(), F.lit(MALFORMED))
+        F.when(F.col("malformed"), F.lit(MALFORMED))
         .when(elements.isNull(), F.lit(NOT_AN_ARRAY))
         .when(F.size(elements) == 0, F.lit(EMPTY_BATCH))
         .when(first_bad.isNotNull(), F.lit(NOT_AN_OBJECT))
@@ -78,10 +87,9 @@ def element_rows(parsed: DataFrame) -> DataFrame:
     """
     # Zip each element with its own literal map before exploding, so an
     # element row never carries the whole body's parse (which would copy a
-    # body once per element).  A body whose literals fail to parse zips with
-    # an empty array and its elements get null literals.
-    literals = F.coalesce(
-        F.from_json("body", "array<map<string,string>>"), F.array().cast("array<map<string,string>>"))
+    # body once per element).
+    literals = F.transform(J.element_texts(J.with_quoted_numbers(F.col("body"))),
+                           lambda text: F.from_json(text, "map<string,string>"))
     exploded = (
         parsed.where(F.col("elements").isNotNull())
         .select(*LANDING, "source_endpoint",

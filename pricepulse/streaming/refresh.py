@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricepulse.operators.products import LANDING
 from pricepulse.plans.catalog import FlatCatalog, PayloadCatalog
-from pricepulse.plans.publish import Warehouse, landing_publish_id, publish, stamp_metrics
+from pricepulse.plans.publish import Warehouse, landing_publish_id, publish, stamp_metrics, table_exists
 from pricepulse.sources.tables import FEED_PAYLOADS, FEED_PRODUCTS
 
 STREAM_TOKEN = "stream"
@@ -48,10 +48,9 @@ def _log_path(warehouse: Warehouse) -> str:
 
 def _landing_log(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     path = _log_path(warehouse)
-    try:
-        return spark.read.schema(LANDING_LOG).parquet(path)
-    except Exception:
+    if not table_exists(spark, path):
         return spark.createDataFrame([], LANDING_LOG)
+    return spark.read.schema(LANDING_LOG).parquet(path)
 
 
 def _claim_landings(spark: SparkSession, warehouse: Warehouse, landings: DataFrame, kind: str,
@@ -105,10 +104,9 @@ def _pending_path(warehouse: Warehouse, epoch_id: int) -> str:
 def _read_pending(spark: SparkSession, warehouse: Warehouse, epoch_id: int) -> DataFrame:
     """Rows left waiting by the batch before ``epoch_id`` (empty for the first)."""
     path = _pending_path(warehouse, epoch_id - 1)
-    try:
-        return spark.read.schema(FEED_PRODUCTS).parquet(path)
-    except Exception:
+    if not table_exists(spark, path):
         return spark.createDataFrame([], FEED_PRODUCTS)
+    return spark.read.schema(FEED_PRODUCTS).parquet(path)
 
 
 def _publish_products(spark, warehouse, rows, runs, endpoints, publish_time) -> None:
@@ -156,20 +154,19 @@ def drain_pending_products(spark: SparkSession, warehouse: Warehouse, runs: Data
                            publish_time=None) -> None:
     """Publish the rows still pending after the last batch, once input has ended.
 
-    Rows of the newest pending epoch whose landing is not logged yet are
-    published as one more batch.
+    Rows of the newest pending epoch are published as one more batch.  After a
+    stop, a further call publishes the same landings and appends none twice.
     """
     publish_time = publish_time or _now()
     schema = T.StructType(FEED_PRODUCTS.fields + [T.StructField("epoch", T.LongType())])
-    try:
-        pending = spark.read.schema(schema).parquet(f"{warehouse.root}/pending_products")
-    except Exception:
+    if not table_exists(spark, _pending_path(warehouse, 0)):
         return
+    pending = spark.read.schema(schema).parquet(f"{warehouse.root}/pending_products")
     last = pending.agg(F.max("epoch")).first()[0]
     if last is None:
         return
     rows = pending.where(F.col("epoch") == last).drop("epoch")
-    log = _landing_log(spark, warehouse).where(F.col("kind") == "products")
+    log = _landing_log(spark, warehouse).where((F.col("kind") == "products") & (F.col("epoch") <= last))
     rows = rows.withColumn("publish_id", landing_publish_id(STREAM_TOKEN, "products")) \
         .join(log.select("publish_id"), "publish_id", "left_anti").drop("publish_id")
     claimed = _claim_landings(spark, warehouse, rows, "products", last + 1)

@@ -3,6 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from pricepulse.functions import money
 from pricepulse.plans.catalog import FlatCatalog
 from tests.builders import products
 
@@ -62,3 +63,12 @@ def test_mean_is_exact_for_large_groups(spark):
         F.lit(Decimal("5000.000000000000") - Decimal("0.000000000001")).cast("decimal(32,12)").alias("s"),
         F.lit(1_000_000).cast("long").alias("n"))
     assert df.select(money_mean("s", "n")).first()[0] == Decimal("0.00")
+
+
+def test_range_is_tested_before_rounding(spark):
+    rows = spark.createDataFrame([("9999999999.9949999999999",), ("9999999999.995",), ("9999999999." + "9" * 40,),
+                                  ("9999999999.994" + "9" * 40,), ("1e10",), ("0." + "0" * 50 + "1",)], "raw string")
+    status, price = money.price_columns("raw")
+    got = rows.select(status, money.to_money(price)).collect()
+    assert [r[0] for r in got] == ["ok", "out_of_range", "out_of_range", "ok", "out_of_range", "ok"]
+    assert str(got[0][1]) == "9999999999.99"

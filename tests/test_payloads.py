@@ -54,3 +54,31 @@ def test_number_and_string_prices_are_equal(spark):
     body = '[{"id": 1, "title": "t", "price": 10.5, "category": "a"}, {"id": 2, "title": "t", "price": "10.50", "category": "a"}]'
     m = PayloadCatalog(payloads(spark, [body])).metrics.first()
     assert (float(m["avg_price"]), float(m["min_price"]), float(m["max_price"]), m["product_count"]) == (10.5, 10.5, 10.5, 2)
+
+
+def test_numbers_keep_their_written_form(spark):
+    """Also beside elements that are no objects, and beside strings that look like JSON."""
+    prices = ["19.90", "12345678.9", "1e2", "0.0005", "9999999999.995", "-0", "1234567890.00499999999"]
+    items = [f'{{"id": {i}, "title": "a, 12, \\"7\\": [3] \\\\", "price": {p}, "category": "c"}}'
+             for i, p in enumerate(prices)]
+    for body in (f"[{', '.join(items)}]", f"[{','.join(items)}, 7, [1.50]]"):
+        rows = PayloadCatalog(payloads(spark, [body])).products.orderBy("position").collect()
+        assert [r["price_raw"] for r in rows[:len(prices)]] == prices
+        assert rows[0]["title"] == 'a, 12, "7": [3] \\'
+
+
+def test_long_number_moves_no_cent(spark):
+    body = '[{"id": 1, "title": "t", "price": 1234567890.00499999999, "category": "a"}]'
+    assert str(PayloadCatalog(payloads(spark, [body])).metrics.first()["avg_price"]) == "1234567890.00"
+
+
+def test_body_parsed_by_element(spark, monkeypatch):
+    """What a body too large for one variant goes through; the limit is lowered for the test."""
+    from pricepulse.sources import payloads as source
+    monkeypatch.setattr(source, "VARIANT_BYTES", 0)
+    parse = source.J.parse_body
+    monkeypatch.setattr(source.J, "parse_body", lambda text: source.F.when(~text.startswith("["), parse(text)))
+    catalog = PayloadCatalog(payloads(spark, [f"[{GOOD}, {GOOD}]", f"[{GOOD}, 7]", '[{"a": 1, "a": 2}]', "[1"]))
+    assert [r["verdict"] for r in catalog.checks.orderBy("run_id").collect()] == [
+        "ok", "not_an_object", "malformed_payload", "malformed_payload"]
+    assert catalog.products.where("run_id = 'json/run-0'").count() == 2

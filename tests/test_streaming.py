@@ -5,12 +5,15 @@ All landed rows are made up for the tests.
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricepulse.plans.publish import Warehouse
 from pricepulse.sources.tables import FEED_PAYLOADS, FETCH_ATTEMPTS
+from pricepulse.streaming import refresh
 from pricepulse.streaming.fetch_monitor import read_hourly_failures, start_hourly_failure_monitor
 from pricepulse.streaming.refresh import publish_payload_batch, start_payload_refresh
+from tests.builders import products
 
 H = dt.datetime(2026, 6, 2, 9, 0, 0)
 
@@ -65,3 +68,26 @@ def test_payload_stream_replay_and_copies_change_nothing(spark, scratch_dir):
     assert wh.rejected(spark).count() == 1
     snap = {r["category"]: (float(r["avg_price"]), r["run_id"]) for r in wh.snapshot(spark).collect()}
     assert snap == {"a": (12.0, "r2"), "b": (20.0, "r1")}
+
+
+def test_stop_while_draining_loses_no_landing(spark, scratch_dir, monkeypatch):
+    """A landing split over two files is published once, also after a stop between its claim and its publish."""
+    wh = Warehouse(f"{scratch_dir}/wh")
+    runs = spark.createDataFrame([("r1", 1, dt.date(2026, 6, 1)), ("r2", 1, dt.date(2026, 6, 2))],
+                                 "run_id string, source_id long, logical_date date")
+    endpoints = spark.createDataFrame([(1, "https://shop.test/p")], "source_id long, source_endpoint string")
+    later = H + dt.timedelta(hours=1)
+    first = products(spark, [("a", 10), ("a", 30)], "r1", H)
+    parts = [first.where("position = 1"), first.where("position = 2").unionByName(products(spark, [("a", 7)], "r2", later))]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{scratch_dir}/landing/{i}")
+        refresh.start_product_refresh(spark, f"{scratch_dir}/landing", wh, runs, endpoints,
+                                      f"{scratch_dir}/ckpt").awaitTermination()
+    assert [(r["run_id"], float(r["avg_price"]), r["product_count"]) for r in wh.history(spark).collect()] == [("r1", 20.0, 2)]
+    with monkeypatch.context() as broken:
+        broken.setattr(refresh, "_publish_products", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh.drain_pending_products(spark, wh, runs, endpoints)
+    for _ in range(2):
+        refresh.drain_pending_products(spark, wh, runs, endpoints)
+        assert sorted((r["run_id"], float(r["avg_price"])) for r in wh.history(spark).collect()) == [("r1", 20.0), ("r2", 7.0)]
