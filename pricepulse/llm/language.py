@@ -14,6 +14,7 @@ from pricepulse.llm.words import Words, chunks
 UNKNOWN = "und"
 LEARNING_ROWS = 400  # texts of each language that the field is fitted on at most
 LEARNING_BYTES = 10_000  # longer texts are labelled, but not learnt from
+PARTS = 64
 
 
 def fit(docs: DataFrame, learn: Column, rows: int = LEARNING_ROWS) -> Field:
@@ -23,8 +24,10 @@ def fit(docs: DataFrame, learn: Column, rows: int = LEARNING_ROWS) -> Field:
     than 10,000 bytes.
     """
     usable = docs.where(learn & F.col("lang").isNotNull() & F.octet_length("text").between(1, LEARNING_BYTES))
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = usable.select("doc_id", "lang").withColumn("_at", F.row_number().over(first)).where(F.col("_at") <= rows)
+    ids = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("_hash"))
+    for part in (F.pmod("_hash", F.lit(PARTS)), F.lit(0)):  # first in parts, as one language may have most rows
+        first = Window.partitionBy("lang", part).orderBy("_hash", "doc_id")
+        ids = ids.withColumn("_at", F.row_number().over(first)).where(F.col("_at") <= rows).drop("_at")
     chosen = usable.select("doc_id", "lang", "text").join(
         F.broadcast(ids.select("doc_id", "lang").distinct()), ["doc_id", "lang"])  # at most ``rows`` ids a language
     table = chosen.orderBy("lang", "doc_id", "text").toArrow()
