@@ -11,7 +11,7 @@ from pricepulse.llm import run_length_index
 from pricepulse.llm.super_windows import Bucket, Windows, covered, map_spans, repeated_spans
 
 MATCH_BYTES = 50
-GRAM_BYTES = 12
+GRAM_BYTES = 10
 
 
 def _occur_again(keys: np.ndarray) -> np.ndarray:
@@ -50,15 +50,27 @@ def may_repeat(text: np.ndarray, sizes: np.ndarray, windows: Windows) -> np.ndar
 
 
 def mark_repeats(bucket: Bucket, windows: Windows) -> np.ndarray:
-    """For each window of a bucket, whether a document with a smaller id has it too."""
+    """For each window of a bucket, whether a document with a smaller id has it too.
+
+    Equal strings are indexed once, for the first and thus smallest document.
+    """
     text, sizes = np.frombuffer(bucket.text, np.uint8), bucket.counts + windows.length - 1
     marks = np.zeros(bucket.counts.sum(), bool)
     if not len(text):
         return marks
-    chosen = may_repeat(text, sizes, windows)
-    found = run_length_index.repeats(text[np.repeat(chosen, sizes)], sizes[chosen], bucket.docs[chosen], windows.length)
-    ends = np.repeat(np.cumsum(sizes[chosen]), sizes[chosen])
-    marks[np.repeat(chosen, bucket.counts)] = found[ends - np.arange(len(found)) >= windows.length]
+    chosen = np.flatnonzero(may_repeat(text, sizes, windows))
+    ends = np.cumsum(sizes)[chosen]
+    number: dict[bytes, int] = {}
+    same = np.array([number.setdefault(bucket.text[a:b], len(number))
+                     for a, b in zip((ends - sizes[chosen]).tolist(), ends.tolist())], np.int64)
+    once = chosen[np.unique(same, return_index=True)[1]]
+    smallest = run_length_index.smallest_documents(
+        np.frombuffer(b"".join(number), np.uint8), sizes[once], bucket.docs[once], windows.length)
+    counts = bucket.counts[chosen]
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    first = np.repeat((np.cumsum(bucket.counts) - bucket.counts)[chosen], counts)
+    found = np.repeat((np.cumsum(sizes[once]) - sizes[once])[same], counts)
+    marks[first + place] = np.repeat(bucket.docs[chosen], counts) > smallest[found + place]
     return marks
 
 

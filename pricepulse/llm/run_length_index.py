@@ -110,12 +110,12 @@ def build(cells: np.ndarray, left: np.ndarray) -> RunLengthIndex:
                           at[by_place], neighbour[by_place], match[by_place], len(cells))
 
 
-def repeats(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
-    """For each byte of the joined strings, whether ``length`` bytes from it on are also in a smaller document.
+def smallest_documents(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
+    """For each byte of the joined strings, the smallest document that has the ``length`` bytes from it on.
 
-    ``docs`` has each string's document.  Equal passages are neighbours of
-    neighbours; each one follows them to the first, where the smallest document
-    of all is noted.
+    ``docs`` has each string's document, which is also the answer where fewer
+    bytes are left.  Equal passages are neighbours of neighbours; each one
+    follows them to the first, where the smallest document of all is noted.
     """
     cells, left = with_ends(text, sizes)
     at, neighbour = build(cells, left).long_matches(length)
@@ -129,4 +129,4 @@ def repeats(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray, length: int)
     doc = np.repeat(docs, sizes + 1)
     smallest = doc.copy()
     np.minimum.at(smallest, first[at], doc[at])
-    return (doc > smallest[first])[left > 0]
+    return smallest[first][left > 0]

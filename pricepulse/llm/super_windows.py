@@ -183,7 +183,7 @@ def send_windows(docs: DataFrame, windows: Windows, buckets: int) -> DataFrame:
             copy = owner > smallest
             sent = mine[~copy]
             text = windows.joint.join([s for s, c in zip(strings, copy.tolist()) if not c])
-            rows.append((int(bucket), _squeeze(owners[sent], firsts[sent], sizes[sent]), zstandard.compress(text, 3),
+            rows.append((int(bucket), _squeeze(owners[sent], firsts[sent], sizes[sent]), zstandard.compress(text, 6),
                          _squeeze(owner[copy], firsts[mine][copy], sizes[mine][copy])))
         columns = list(zip(*rows)) or [[]] * 4
         return pa.RecordBatch.from_arrays(

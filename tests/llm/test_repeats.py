@@ -87,7 +87,7 @@ def test_matches_of_random_strings():
             for s, d in zip(strings, docs):
                 for i in range(len(s) - length + 1):
                     first[s[i:i + length]] = min(first.get(s[i:i + length], d), d)
-            want = [d > first.get(s[i:i + length], d) for s, d in zip(strings, docs) for i in range(len(s))]
-            got = run_length_index.repeats(np.frombuffer(b"".join(strings), np.uint8),
-                                           np.array([len(s) for s in strings]), np.array(docs), length)
+            want = [first.get(s[i:i + length], d) for s, d in zip(strings, docs) for i in range(len(s))]
+            got = run_length_index.smallest_documents(np.frombuffer(b"".join(strings), np.uint8),
+                                                       np.array([len(s) for s in strings]), np.array(docs), length)
             assert got.tolist() == want
