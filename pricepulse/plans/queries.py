@@ -184,15 +184,15 @@ def payload_price_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Body size statistics per endpoint, to plan parallelism and spot truncation."""
     cat = PayloadCatalog.read(spark, data_dir)
-    sized = cat.parsed.select("run_id", "fetched_at", "source_endpoint",
-                              F.octet_length("body").alias("bytes"), F.col("doc").isNull().alias("bad"))
-    joined = sized.join(cat.checks.select("run_id", "fetched_at", "element_count"), ["run_id", "fetched_at"])
+    sized = PL.distinct_landings(cat.payloads).select(
+        "run_id", "fetched_at", "source_endpoint", F.octet_length("body").alias("bytes"))
+    joined = sized.join(cat.checks.select("run_id", "fetched_at", "element_count", "verdict"), ["run_id", "fetched_at"])
     return joined.groupBy("source_endpoint").agg(
         F.count(F.lit(1)).alias("landings"),
         F.avg("bytes").alias("bytes_avg"),
         F.max("bytes").cast("bigint").alias("bytes_max"),
         F.avg("element_count").alias("elements_avg"),
-        F.count_if("bad").alias("unparsable"),
+        F.count_if(F.col("verdict") == PL.MALFORMED).alias("unparsable"),
     )
 
 
