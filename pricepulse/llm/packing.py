@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import re
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,13 +36,18 @@ SEPARATOR = re.compile("[\x1c-\x1f]")
 
 @lru_cache(maxsize=2)
 def _load(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    # Tasks run side by side; threads of their own cost more than they save on short units.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     return tokenizer, {}
 
 
 def _as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    cells = array("I", ids)
+    if sys.byteorder == "big":
+        cells.byteswap()
+    return cells.tobytes()
 
 
 def token_bytes(definition: str, texts: list[str]) -> Iterator[bytes]:
