@@ -76,8 +76,7 @@ def mark_repeats(bucket: Bucket, windows: Windows) -> np.ndarray:
 
 def find_repeats(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> DataFrame:
     """Runs of bytes (doc_id, begin, end) covered by ``match_bytes`` bytes that an earlier document has too."""
-    windows = Windows(match_bytes, gram=GRAM_BYTES, words=False)
-    return repeated_spans(docs, windows, lambda bucket: mark_repeats(bucket, windows))
+    return repeated_spans(docs, Windows(match_bytes, gram=GRAM_BYTES, words=False), mark_repeats)
 
 
 def clean(text: bytes, begins: np.ndarray, ends: np.ndarray) -> tuple[bytes, int, int]:

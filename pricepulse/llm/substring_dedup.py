@@ -61,8 +61,7 @@ def clean(text: bytes, begins: np.ndarray, ends: np.ndarray) -> tuple[bytes, int
 
 def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Runs of words (doc_id, begin, end) that an earlier document has too."""
-    windows = Windows(window_words, gram=2, words=True)
-    return repeated_spans(docs, windows, lambda bucket: mark_repeats(bucket, windows))
+    return repeated_spans(docs, Windows(window_words, gram=2, words=True), mark_repeats)
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:

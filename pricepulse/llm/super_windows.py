@@ -5,12 +5,17 @@ consecutive ones.  The smallest hash among a window's short grams, its
 minimiser, depends on its content alone, so equal windows have equal
 minimisers.  Neighbouring windows mostly share theirs and travel together, as
 one packed string, to the bucket of the minimiser.
+
+Some grams are so frequent that their bucket would grow with the corpus.
+Windows are therefore counted first.  Grams of full buckets become minimisers
+only where a window has no other gram.  Windows of buckets that are still full
+travel one by one, to a bucket chosen by their whole content.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +29,8 @@ KINDS = {T.LongType: pa.int64(), T.StringType: pa.string(), T.BinaryType: pa.bin
 BASE = 0x9E3779B97F4A7C15
 BATCH_BYTES = 4_000_000
 BUCKET_BYTES = 2_000_000  # text of the documents whose windows one bucket gets, on average
+AVOID, SPREAD = 1.5, 2.0  # a bucket is full with so many times the average number of windows
+LAST = np.uint64(1 << 63)  # added to the hashes of avoided grams
 
 
 @dataclass(frozen=True)
@@ -33,6 +40,7 @@ class Windows:
     length: int  # units in a window
     gram: int  # units in a gram
     words: bool  # units are words, else bytes
+    avoided: np.ndarray | None = None  # for each bucket, whether its grams come after all others
 
     def units(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First byte and end of each unit of a packed text; words are joined by one space."""
@@ -43,7 +51,15 @@ class Windows:
         return np.append(0, spaces + 1), np.append(spaces, len(packed))
 
     def grams(self, packed: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A hash of each ``gram`` consecutive units; byte grams have 8 to 16 bytes."""
+        """A hash of each ``gram`` consecutive units, those of avoided grams being the largest."""
+        h = self._hashes(packed, starts, ends)
+        h >>= np.uint64(1)
+        if self.avoided is not None:
+            h[self.avoided[h % np.uint64(len(self.avoided))]] |= LAST
+        return h
+
+    def _hashes(self, packed: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Byte grams have 8 to 16 bytes."""
         if self.words:
             return RangeHash(packed).of(starts[:len(starts) - self.gram + 1], ends[self.gram - 1:])
         eight = np.ndarray(max(len(packed) - 7, 0), "<u8", packed, strides=(1,))
@@ -60,6 +76,14 @@ class Windows:
     def count(self, packed: bytes) -> int:
         return (packed.count(b" ") + 1 if packed else 0) if self.words else len(packed)
 
+    def join_windows(self, contents: list[bytes]) -> bytes:
+        return (b"\n" if self.words else b"").join(contents)  # no word has a line feed
+
+    def split_windows(self, joined: bytes) -> list[bytes]:
+        if self.words:
+            return joined.split(b"\n") if joined else []
+        return [joined[i:i + self.length] for i in range(0, len(joined), self.length)]
+
     @property
     def joint(self) -> bytes:
         return b" " if self.words else b""
@@ -155,26 +179,128 @@ def _expand(blob: bytes) -> np.ndarray:
     return table
 
 
-def send_windows(docs: DataFrame, windows: Windows, buckets: int) -> DataFrame:
+def _batches(stream: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Texts and ids of some documents at a time, in the order of their ids."""
+    def ordered() -> tuple[list[bytes], np.ndarray]:
+        numbers = np.array(ids, np.int64)
+        order = np.argsort(numbers, kind="stable")
+        return [texts[i] for i in order], numbers[order]
+
+    texts, ids, held = [], [], 0
+    for batch in stream:
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            texts.append(text)
+            ids.append(doc_id)
+            held += len(text)
+            if held > BATCH_BYTES:
+                yield ordered()
+                texts, ids, held = [], [], 0
+    if texts:
+        yield ordered()
+
+
+def _joined(texts: list[bytes], windows: Windows) -> tuple[bytes, np.ndarray, list[int]]:
+    """The packed texts as one, the units of each, and which texts have any."""
+    packed = [windows.pack(t) for t in texts]
+    filled = [i for i, p in enumerate(packed) if p]
+    return (windows.joint.join([packed[i] for i in filled]),
+            np.array([windows.count(packed[i]) for i in filled], np.int64), filled)
+
+
+def _readable(docs: DataFrame) -> DataFrame:
+    rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    return rows.select("doc_id", F.encode("text", "UTF-8").alias("text"))
+
+
+def window_counts(docs: DataFrame, windows: Windows, buckets: int) -> np.ndarray:
+    """The number of windows whose minimiser belongs to each bucket."""
+    def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(buckets, np.int64)
+        for texts, _ in _batches(stream):
+            whole, counts, _ = _joined(texts, windows)
+            keys, _, _, sizes, _, _ = cut_strings(np.frombuffer(whole, np.uint8), counts, windows)
+            np.add.at(total, (keys % np.uint64(buckets)).astype(np.int64), sizes)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"bucket": used.astype(np.int32), "windows": total[used]})
+
+    found = _readable(docs).mapInArrow(run, "bucket int, windows long").groupBy("bucket").agg(
+        F.sum("windows").alias("windows")).toArrow()
+    total = np.zeros(buckets, np.int64)
+    total[found["bucket"].to_numpy()] = found["windows"].to_numpy()
+    return total
+
+
+def balance(docs: DataFrame, windows: Windows, buckets: int) -> tuple[Windows, np.ndarray]:
+    """``windows`` with the grams to avoid, and for each bucket whether its windows travel one by one."""
+    none = np.zeros(buckets, bool)
+    if buckets <= AVOID:
+        return windows, none
+    counts = window_counts(docs, windows, buckets)
+    full = counts > AVOID * counts.mean()
+    if not full.any():
+        return windows, none
+    windows = replace(windows, avoided=full)
+    counts = window_counts(docs, windows, buckets)
+    return windows, counts > SPREAD * counts.mean()
+
+
+def _single_windows(whole: bytes, owners: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, starts: np.ndarray,
+                    windows: Windows, buckets: int) -> Iterator[tuple]:
+    """Rows with the windows of the given strings, each content once, in buckets from ``buckets`` on.
+
+    ``strings`` has the document, the unit and the number of the content of
+    each place.  Copies need no search, so a batch sends all to one bucket.
+    """
+    packed = np.frombuffer(whole, np.uint8)
+    begins, ends = windows.units(packed)
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at = np.repeat(np.searchsorted(begins, starts), sizes) + place
+    doc, unit = np.repeat(owners, sizes), np.repeat(firsts, sizes) + place
+    a, b = begins[at], ends[at + windows.length - 1]
+    seen: dict[bytes, int] = {}
+    content = np.fromiter((seen.setdefault(whole[i:j], len(seen)) for i, j in zip(a.tolist(), b.tolist())),
+                          np.int64, len(at))
+    contents, head = list(seen), np.unique(content, return_index=True)[1]
+    copy = doc > doc[head][content]
+    bucket_of = (RangeHash(packed).of(a[head], b[head]) % np.uint64(buckets)).astype(np.int64)
+    sent = np.flatnonzero(~copy)
+    sent = sent[np.argsort(bucket_of[content[sent]], kind="stable")]
+    nothing = _squeeze(*np.zeros((3, 0), np.int64))
+    for mine in np.split(sent, np.flatnonzero(np.diff(bucket_of[content[sent]])) + 1):
+        numbers, which = np.unique(content[mine], return_inverse=True)
+        text = windows.join_windows([contents[i] for i in numbers.tolist()])
+        yield (buckets + int(bucket_of[numbers[0]]), _squeeze(doc[mine], unit[mine], which),
+               zstandard.compress(text, 6), nothing)
+    copies = np.flatnonzero(copy)
+    if len(copies):
+        new = np.flatnonzero(np.append(True, np.diff(at[copies]) != 1) | np.append(True, np.diff(unit[copies]) != 1))
+        run = copies[new]
+        yield (buckets + hash(tuple(owners[[0, -1]].tolist())) % buckets, nothing, zstandard.compress(b""),
+               _squeeze(doc[run], unit[run], np.diff(new, append=len(copies))))
+
+
+def send_windows(docs: DataFrame, windows: Windows, spread: np.ndarray) -> DataFrame:
     """Packed strings by ``bucket``: one row per bucket and batch of documents.
 
     If documents of a batch have the same string, only the one with the
     smallest id sends it; the others report the place as a copy.  A passage in
-    very many documents thus reaches its bucket once per batch.
+    very many documents thus reaches its bucket once per batch.  Buckets marked
+    in ``spread`` get nothing; their windows travel one by one.
     """
+    buckets = len(spread)
+
     def pack(texts: list[bytes], ids: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(ids, kind="stable")
-        packed = [windows.pack(texts[i]) for i in order]
-        filled = [i for i, p in enumerate(packed) if p]
-        whole = windows.joint.join([packed[i] for i in filled])
-        counts = np.array([windows.count(packed[i]) for i in filled], np.int64)
+        whole, counts, filled = _joined(texts, windows)
         keys, text_of, firsts, sizes, starts, ends = cut_strings(np.frombuffer(whole, np.uint8), counts, windows)
-        owners = ids[order][filled][text_of] if len(text_of) else np.zeros(0, np.int64)
+        owners = ids[filled][text_of] if len(text_of) else np.zeros(0, np.int64)
         bucket_of = (keys % np.uint64(buckets)).astype(np.int64)
+        alone = spread[bucket_of]
+        rows = []
+        if alone.any():
+            rows += _single_windows(whole, owners[alone], firsts[alone], sizes[alone], starts[alone], windows, buckets)
         by_bucket = np.argsort(bucket_of, kind="stable")  # documents stay in the order of their ids
         bounds = np.searchsorted(bucket_of[by_bucket], np.arange(buckets + 1))
-        rows = []
-        for bucket in np.flatnonzero(np.diff(bounds)):
+        for bucket in np.flatnonzero((np.diff(bounds) > 0) & ~spread):
             mine = by_bucket[bounds[bucket]:bounds[bucket + 1]]
             strings = [whole[a:b] for a, b in zip(starts[mine].tolist(), ends[mine].tolist())]
             owner = owners[mine]
@@ -190,21 +316,11 @@ def send_windows(docs: DataFrame, windows: Windows, buckets: int) -> DataFrame:
             [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(columns)],
             ["bucket", "strings", "text", "copies"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, ids, held = [], [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                texts.append(text)
-                ids.append(doc_id)
-                held += len(text)
-                if held > BATCH_BYTES:
-                    yield pack(texts, np.array(ids, np.int64))
-                    texts, ids, held = [], [], 0
-        if texts:
-            yield pack(texts, np.array(ids, np.int64))
+    def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, ids in _batches(stream):
+            yield pack(texts, ids)
 
-    rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    return rows.select("doc_id", F.encode("text", "UTF-8").alias("text")).mapInArrow(run, BUCKETED)
+    return _readable(docs).mapInArrow(run, BUCKETED)
 
 
 @dataclass
@@ -249,17 +365,42 @@ def spans(bucket: Bucket, repeated: np.ndarray, windows: Windows) -> pa.Table:
         "end": np.concatenate([first + place[stops] + windows.length, begin + count + windows.length - 1]).astype(np.int32)})
 
 
-def repeated_spans(docs: DataFrame, windows: Windows, mark: Callable[[Bucket], np.ndarray]) -> DataFrame:
+def single_spans(table: pa.Table, windows: Windows) -> pa.Table:
+    """The runs of units to remove, from windows that travelled one by one."""
+    number: dict[bytes, int] = {}
+    places = []
+    for strings, text in zip(table.column("strings").to_pylist(), table.column("text").to_pylist()):
+        docs, firsts, which = _expand(strings)
+        contents = windows.split_windows(zstandard.decompress(text))
+        numbers = np.array([number.setdefault(c, len(number)) for c in contents], np.int64)
+        places.append(np.stack([docs, firsts, numbers[which]]))
+    docs, firsts, content = np.concatenate(places, axis=1)
+    smallest = np.full(len(number), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, content, docs)
+    later = docs > smallest[content]
+    doc, begin, count = np.concatenate([_expand(c) for c in table.column("copies").to_pylist()], axis=1)
+    return pa.table({
+        "doc_id": np.concatenate([docs[later], doc]),
+        "begin": np.concatenate([firsts[later], begin]).astype(np.int32),
+        "end": np.concatenate([firsts[later] + windows.length, begin + count + windows.length - 1]).astype(np.int32)})
+
+
+def repeated_spans(docs: DataFrame, windows: Windows, mark: Callable[[Bucket, Windows], np.ndarray]) -> DataFrame:
     """Runs of units, per document, that repeat an earlier document: (doc_id, begin, end).
 
     ``mark`` tells, for each window of a bucket, whether a document with a
     smaller id has it too.
     """
+    buckets = bucket_count(docs)
+    windows, spread = balance(docs, windows, buckets)
+
     def search(table: pa.Table) -> pa.Table:
+        if table.column("bucket")[0].as_py() >= buckets:
+            return single_spans(table, windows)
         bucket = open_bucket(table, windows)
-        return spans(bucket, mark(bucket), windows)
+        return spans(bucket, mark(bucket, windows), windows)
 
-    return send_windows(docs, windows, bucket_count(docs)).groupBy("bucket").applyInArrow(search, SPANS)
+    return send_windows(docs, windows, spread).groupBy("bucket").applyInArrow(search, SPANS)
 
 
 def with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@ import random
 
 import numpy as np
 import pytest
+import zstandard
 
-from pricepulse.llm import byte_dedup, run_length_index, substring_dedup
+from pricepulse.llm import byte_dedup, run_length_index, substring_dedup, super_windows
 from tests.llm.corpus import by_id, odd_texts, table
 
 
@@ -53,6 +54,35 @@ def test_words_match_brute_force(spark):
     assert {d: sorted(r) for d, r in got.items()} == {d: sorted(r) for d, r in want.items()}
 
 
+def few_grams(seed=2):
+    """Made-up texts of three words: few grams, but many different windows, and a passage that many texts share."""
+    rng = random.Random(seed)
+    passage = rng.choices(["stone", "river", "cloud"], k=40)
+    texts = [" ".join(rng.choices(["stone", "river", "cloud"], k=100) + passage * (i % 3)) for i in range(60)]
+    return [*enumerate(texts), (70, "ab " * 300), (71, "ab " * 200), (72, "x y " * 200), (73, "x y " * 90), (5, texts[5])]
+
+
+@pytest.mark.parametrize("operator, length, words", [(byte_dedup, 50, False), (substring_dedup, 13, True)])
+def test_frequent_grams_are_spread(spark, monkeypatch, operator, length, words):
+    """No bucket gets most windows, and the result is that of brute force."""
+    monkeypatch.setattr(super_windows, "BUCKET_BYTES", 2000)
+    rows = few_grams()
+    docs = table(spark, rows)
+    windows = super_windows.Windows(length, 10 if not words else 2, words)
+    windows, spread = super_windows.balance(docs, windows, super_windows.bucket_count(docs))
+    assert spread.any()
+    sizes = {}
+    for row in super_windows.send_windows(docs, windows, spread).collect():
+        sizes[row["bucket"]] = sizes.get(row["bucket"], 0) + len(zstandard.decompress(row["text"]))
+    assert max(sizes.values()) < 0.1 * sum(sizes.values())
+
+    units = [text.encode().split() if words else text.encode() for _, text in rows]
+    want = sorted((doc, len(text), sum(gone))
+                  for (doc, _), text, gone in zip(rows, units, removed(units, [d for d, _ in rows], length)))
+    got = operator.removal_digests(docs)
+    assert sorted((r[0], r[1], r["n_removed"]) for r in got.collect()) == want
+
+
 def test_cleaned_rows_keep_their_columns(spark):
     docs = table(spark, odd_texts())
     cleaned = substring_dedup.remove_repeats(docs)
