@@ -162,8 +162,16 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS,
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest id."""
-    kept = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select(
-        F.col("doc_id").alias("_kept_id")).distinct()
+    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+
+    Rows without an id stay unless a row with an id has the same fingerprint.
+    """
+    found = near_duplicates(docs)
+    kept = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_kept_id")).distinct()
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(kept, F.col("row.doc_id") == F.col("_kept_id"), "left_semi").select("row.*")
+    named = rows.join(kept, F.col("row.doc_id") == F.col("_kept_id"), "left_semi").select("row.*")
+
+    claimed = found.where("doc_id IS NULL AND component_id IS NOT NULL").select("fingerprint").distinct()
+    nameless = with_fingerprints(docs.where("doc_id IS NULL").select(F.struct("*").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"))
+    return named.unionByName(nameless.join(claimed, "fingerprint", "left_anti").select("row.*"))

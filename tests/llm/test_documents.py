@@ -48,6 +48,14 @@ def test_near_copies(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == component
 
 
+def test_near_copies_keep_rows_without_an_id(spark):
+    rows = [(1, "one two three"), (2, "one two three"), (None, "one two three"), (None, "four five six"), (None, None)]
+    docs = table(spark, rows)
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {rows[0], *rows[3:]}
+
+
 def test_tokens_round_trip(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
