@@ -13,22 +13,24 @@ from pricepulse.llm.words import Words, chunks
 
 UNKNOWN = "und"
 LEARNING_ROWS = 400  # texts of each language that the field is fitted on at most
-LEARNING_BYTES = 10_000  # longer texts are labelled, but not learnt from
+LEARNING_BYTES = 10_000  # of longer texts, only the beginning is learnt
 PARTS = 64
 
 
 def fit(docs: DataFrame, learn: Column, rows: int = LEARNING_ROWS) -> Field:
     """Train on texts with a ``lang`` whose ``doc_id`` satisfies ``learn``.
 
-    Of each language the same ``rows`` texts are used each time, none longer
-    than 10,000 bytes.
+    Of each language the same ``rows`` texts are used each time.  Texts of more
+    than 10,000 bytes are used only if there are too few others, and of these
+    the first 10,000 characters.
     """
-    usable = docs.where(learn & F.col("lang").isNotNull() & F.octet_length("text").between(1, LEARNING_BYTES))
-    ids = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("_hash"))
+    usable = docs.where(learn & F.col("lang").isNotNull() & (F.octet_length("text") > 0))
+    ids = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("_hash"),
+                        (F.octet_length("text") > LEARNING_BYTES).alias("_long"))
     for part in (F.pmod("_hash", F.lit(PARTS)), F.lit(0)):  # first in parts, as one language may have most rows
-        first = Window.partitionBy("lang", part).orderBy("_hash", "doc_id")
+        first = Window.partitionBy("lang", part).orderBy("_long", "_hash", "doc_id")
         ids = ids.withColumn("_at", F.row_number().over(first)).where(F.col("_at") <= rows).drop("_at")
-    chosen = usable.select("doc_id", "lang", "text").join(
+    chosen = usable.select("doc_id", "lang", F.substring("text", 1, LEARNING_BYTES).alias("text")).join(
         F.broadcast(ids.select("doc_id", "lang").distinct()), ["doc_id", "lang"])  # at most ``rows`` ids a language
     table = chosen.orderBy("lang", "doc_id", "text").toArrow()
     return train([t.encode() for t in table["text"].to_pylist()], table["lang"].to_pylist())

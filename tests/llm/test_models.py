@@ -34,6 +34,16 @@ def test_languages_of_held_out_texts(spark):
     assert language.identify(docs.limit(0), field).count() == 0
 
 
+def test_language_with_long_texts_only_is_learnt(spark):
+    rng = random.Random(6)
+    rows = [(i, sentence(rng, "bb", 2000 if i < 12 else 25), "bb") if i % 2 else
+            (i, sentence(rng, "aa", 2000), "aa") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert all(len(text) > language.LEARNING_BYTES for _, text, lang in rows if lang == "aa")
+    got = by_id(language.identify(docs, language.fit(docs, F.col("doc_id") % 4 < 2)))
+    assert all(got[i][0][0] == lang for i, _, lang in rows)
+
+
 def test_nothing_learnt_is_undetermined(spark):
     docs = table(spark, odd_texts())
     got = language.identify(docs, language.fit(docs, F.lit(True)))
