@@ -16,8 +16,10 @@ from pricepulse.llm import (
     quality,
     sharding,
     simhash,
+    source_divergence,
     substring_dedup,
     toxicity,
+    vector_search,
 )
 from pricepulse.sources.tables import table_path
 
@@ -82,6 +84,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return substring_dedup.removal_digests(_documents(spark, data_dir))
 
 
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that each one favours."""
+    return source_divergence.source_divergence(_documents(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return vector_search.nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token pieces with their places in sequences of 1024 tokens."""
     return packing.pack(_documents(spark, data_dir), tokenizer_definition(tokenizer_dir))
