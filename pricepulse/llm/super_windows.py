@@ -7,13 +7,19 @@ minimisers.  Neighbouring windows mostly share theirs and travel together, as
 one packed string, to the bucket of the minimiser.
 
 Some grams are so frequent that their bucket would grow with the corpus.
-Windows are therefore counted first.  Grams of full buckets become minimisers
-only where a window has no other gram.  Windows of buckets that are still full
-travel one by one, to a bucket chosen by their whole content.
+Windows are therefore counted first, in cells of minimisers.  Grams of full
+cells become minimisers only where a window has no other gram.  Windows of
+cells that are still full travel one by one, to a bucket chosen by their whole
+content.
+
+Buckets stay small however large the corpus is, so there are many.  They travel
+in groups: a batch of documents sends one row to each group, and a task opens
+its group bucket by bucket.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
@@ -29,7 +35,10 @@ KINDS = {T.LongType: pa.int64(), T.StringType: pa.string(), T.BinaryType: pa.bin
 BASE = 0x9E3779B97F4A7C15
 BATCH_BYTES = 4_000_000
 BUCKET_BYTES = 2_000_000  # text of the documents whose windows one bucket gets, on average
-AVOID, SPREAD = 1.5, 2.0  # a bucket is full with so many times the average number of windows
+SINGLE_WINDOWS = 40_000  # windows that travel one by one, in each of their buckets on average
+FEWEST_GROUPS, GROUP_BUCKETS = 256, 40  # groups, where there are enough buckets, and buckets in each at most
+MOST_CELLS = 1 << 20
+AVOID, SPREAD = 1.5, 2.0  # a cell is full with so many times the average number of windows
 LAST = np.uint64(1 << 63)  # added to the hashes of avoided grams
 
 
@@ -40,7 +49,7 @@ class Windows:
     length: int  # units in a window
     gram: int  # units in a gram
     words: bool  # units are words, else bytes
-    avoided: np.ndarray | None = None  # for each bucket, whether its grams come after all others
+    avoided: np.ndarray | None = None  # for each cell, whether its grams come after all others
 
     def units(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First byte and end of each unit of a packed text; words are joined by one space."""
@@ -76,14 +85,6 @@ class Windows:
     def count(self, packed: bytes) -> int:
         return (packed.count(b" ") + 1 if packed else 0) if self.words else len(packed)
 
-    def join_windows(self, contents: list[bytes]) -> bytes:
-        return (b"\n" if self.words else b"").join(contents)  # no word has a line feed
-
-    def split_windows(self, joined: bytes) -> list[bytes]:
-        if self.words:
-            return joined.split(b"\n") if joined else []
-        return [joined[i:i + self.length] for i in range(0, len(joined), self.length)]
-
     @property
     def joint(self) -> bytes:
         return b" " if self.words else b""
@@ -163,12 +164,9 @@ def bucket_count(docs: DataFrame) -> int:
     return max(1, -(-total // BUCKET_BYTES))
 
 
-BUCKETED = "bucket int, strings binary, text binary, copies binary"
-
-
-def _squeeze(docs: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> bytes:
-    """Three columns of numbers, the first one ascending, in few bytes."""
-    table = np.stack([np.diff(docs, prepend=0), firsts, counts]).astype("<i8")
+def _squeeze(*columns: np.ndarray) -> bytes:
+    """Three columns of numbers, the first one mostly ascending, in few bytes."""
+    table = np.stack([np.diff(columns[0], prepend=0), *columns[1:]]).astype("<i8")
     return zstandard.compress(table.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
@@ -212,115 +210,142 @@ def _readable(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", F.encode("text", "UTF-8").alias("text"))
 
 
-def window_counts(docs: DataFrame, windows: Windows, buckets: int) -> np.ndarray:
-    """The number of windows whose minimiser belongs to each bucket."""
+def window_counts(docs: DataFrame, windows: Windows, cells: int) -> np.ndarray:
+    """The number of windows whose minimiser belongs to each cell."""
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(buckets, np.int64)
+        total = np.zeros(cells, np.int64)
         for texts, _ in _batches(stream):
             whole, counts, _ = _joined(texts, windows)
             keys, _, _, sizes, _, _ = cut_strings(np.frombuffer(whole, np.uint8), counts, windows)
-            np.add.at(total, (keys % np.uint64(buckets)).astype(np.int64), sizes)
+            np.add.at(total, (keys % np.uint64(cells)).astype(np.int64), sizes)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"bucket": used.astype(np.int32), "windows": total[used]})
+        yield pa.RecordBatch.from_pydict({"cell": used.astype(np.int32), "windows": total[used]})
 
-    found = _readable(docs).mapInArrow(run, "bucket int, windows long").groupBy("bucket").agg(
+    found = _readable(docs).mapInArrow(run, "cell int, windows long").groupBy("cell").agg(
         F.sum("windows").alias("windows")).toArrow()
-    total = np.zeros(buckets, np.int64)
-    total[found["bucket"].to_numpy()] = found["windows"].to_numpy()
+    total = np.zeros(cells, np.int64)
+    total[found["cell"].to_numpy()] = found["windows"].to_numpy()
     return total
 
 
-def balance(docs: DataFrame, windows: Windows, buckets: int) -> tuple[Windows, np.ndarray]:
-    """``windows`` with the grams to avoid, and for each bucket whether its windows travel one by one."""
-    none = np.zeros(buckets, bool)
+@dataclass(frozen=True)
+class Routes:
+    """Where windows go."""
+
+    buckets: int
+    spread: np.ndarray  # for each cell of minimisers, whether its windows travel one by one
+    singles: int = 0  # further buckets, for those windows
+
+    @property
+    def groups(self) -> int:
+        every = self.buckets + self.singles
+        return min(every, max(FEWEST_GROUPS, -(-every // GROUP_BUCKETS)))
+
+
+def balance(docs: DataFrame, windows: Windows, buckets: int) -> tuple[Windows, Routes]:
+    """``windows`` with the grams to avoid, and the routes of all windows."""
+    cells = min(buckets, MOST_CELLS)
+    none = Routes(buckets, np.zeros(cells, bool))
     if buckets <= AVOID:
         return windows, none
-    counts = window_counts(docs, windows, buckets)
+    counts = window_counts(docs, windows, cells)
     full = counts > AVOID * counts.mean()
     if not full.any():
         return windows, none
     windows = replace(windows, avoided=full)
-    counts = window_counts(docs, windows, buckets)
-    return windows, counts > SPREAD * counts.mean()
+    counts = window_counts(docs, windows, cells)
+    spread = counts > SPREAD * counts.mean()
+    return windows, Routes(buckets, spread, -(-int(counts[spread].sum()) // SINGLE_WINDOWS))
 
 
-def _single_windows(whole: bytes, owners: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, starts: np.ndarray,
-                    windows: Windows, buckets: int) -> Iterator[tuple]:
-    """Rows with the windows of the given strings, each content once, in buckets from ``buckets`` on.
+@dataclass(frozen=True)
+class Strings:
+    """Strings of some joined texts: document, first unit, number of windows, first byte, end, and bucket."""
 
-    ``strings`` has the document, the unit and the number of the content of
-    each place.  Copies need no search, so a batch sends all to one bucket.
-    """
-    packed = np.frombuffer(whole, np.uint8)
+    docs: np.ndarray
+    firsts: np.ndarray
+    counts: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    buckets: np.ndarray
+
+    def __getitem__(self, chosen: np.ndarray) -> Strings:
+        return Strings(*(column[chosen] for column in vars(self).values()))
+
+    def __add__(self, other: Strings) -> Strings:
+        return Strings(*map(np.concatenate, zip(vars(self).values(), vars(other).values())))
+
+
+def _one_by_one(strings: Strings, whole: bytes, windows: Windows, routes: Routes) -> Strings:
+    """Each window of the given strings as a string of its own."""
+    packed, sizes = np.frombuffer(whole, np.uint8), strings.counts
     begins, ends = windows.units(packed)
     place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    at = np.repeat(np.searchsorted(begins, starts), sizes) + place
-    doc, unit = np.repeat(owners, sizes), np.repeat(firsts, sizes) + place
+    at = np.repeat(np.searchsorted(begins, strings.starts), sizes) + place
     a, b = begins[at], ends[at + windows.length - 1]
-    seen: dict[bytes, int] = {}
-    content = np.fromiter((seen.setdefault(whole[i:j], len(seen)) for i, j in zip(a.tolist(), b.tolist())),
-                          np.int64, len(at))
-    contents, head = list(seen), np.unique(content, return_index=True)[1]
-    copy = doc > doc[head][content]
-    bucket_of = (RangeHash(packed).of(a[head], b[head]) % np.uint64(buckets)).astype(np.int64)
-    sent = np.flatnonzero(~copy)
-    sent = sent[np.argsort(bucket_of[content[sent]], kind="stable")]
-    nothing = _squeeze(*np.zeros((3, 0), np.int64))
-    for mine in np.split(sent, np.flatnonzero(np.diff(bucket_of[content[sent]])) + 1):
-        numbers, which = np.unique(content[mine], return_inverse=True)
-        text = windows.join_windows([contents[i] for i in numbers.tolist()])
-        yield (buckets + int(bucket_of[numbers[0]]), _squeeze(doc[mine], unit[mine], which),
-               zstandard.compress(text, 6), nothing)
-    copies = np.flatnonzero(copy)
-    if len(copies):
-        new = np.flatnonzero(np.append(True, np.diff(at[copies]) != 1) | np.append(True, np.diff(unit[copies]) != 1))
-        run = copies[new]
-        yield (buckets + hash(tuple(owners[[0, -1]].tolist())) % buckets, nothing, zstandard.compress(b""),
-               _squeeze(doc[run], unit[run], np.diff(new, append=len(copies))))
-
-
-def send_windows(docs: DataFrame, windows: Windows, spread: np.ndarray) -> DataFrame:
-    """Packed strings by ``bucket``: one row per bucket and batch of documents.
+    bucket = RangeHash(packed).of(a, b) % np.uint64(routes.singles)
+    return Strings(np.repeat(strings.docs, sizes), np.repeat(strings.firsts, sizes) + place, np.ones_like(at), a, b,
+                   routes.buckets + bucket.astype(np.int64))
+
+
+SENT = "bucket_group int, buckets binary, strings binary, text binary, copies binary"
+
+
+def send_windows(docs: DataFrame, windows: Windows, routes: Routes) -> DataFrame:
+    """Packed strings: one row per batch of documents and group of buckets.
 
     If documents of a batch have the same string, only the one with the
-    smallest id sends it; the others report the place as a copy.  A passage in
-    very many documents thus reaches its bucket once per batch.  Buckets marked
-    in ``spread`` get nothing; their windows travel one by one.
+    smallest id sends it; the others report the place as a copy, which needs no
+    search.  A passage in very many documents thus reaches its bucket once per
+    batch.
     """
-    buckets = len(spread)
+    gap, groups = len(windows.joint), routes.groups
 
     def pack(texts: list[bytes], ids: np.ndarray) -> pa.RecordBatch:
         whole, counts, filled = _joined(texts, windows)
         keys, text_of, firsts, sizes, starts, ends = cut_strings(np.frombuffer(whole, np.uint8), counts, windows)
         owners = ids[filled][text_of] if len(text_of) else np.zeros(0, np.int64)
-        bucket_of = (keys % np.uint64(buckets)).astype(np.int64)
-        alone = spread[bucket_of]
-        rows = []
+        found = Strings(owners, firsts, sizes, starts, ends, (keys % np.uint64(routes.buckets)).astype(np.int64))
+        alone = routes.spread[(keys % np.uint64(len(routes.spread))).astype(np.int64)]
         if alone.any():
-            rows += _single_windows(whole, owners[alone], firsts[alone], sizes[alone], starts[alone], windows, buckets)
-        by_bucket = np.argsort(bucket_of, kind="stable")  # documents stay in the order of their ids
-        bounds = np.searchsorted(bucket_of[by_bucket], np.arange(buckets + 1))
-        for bucket in np.flatnonzero((np.diff(bounds) > 0) & ~spread):
-            mine = by_bucket[bounds[bucket]:bounds[bucket + 1]]
-            strings = [whole[a:b] for a, b in zip(starts[mine].tolist(), ends[mine].tolist())]
-            owner = owners[mine]
-            seen: dict[bytes, int] = {}
-            smallest = np.array([seen.setdefault(s, d) for s, d in zip(strings, owner.tolist())], np.int64)
-            copy = owner > smallest
-            sent = mine[~copy]
-            text = windows.joint.join([s for s, c in zip(strings, copy.tolist()) if not c])
-            rows.append((int(bucket), _squeeze(owners[sent], firsts[sent], sizes[sent]), zstandard.compress(text, 6),
-                         _squeeze(owner[copy], firsts[mine][copy], sizes[mine][copy])))
-        columns = list(zip(*rows)) or [[]] * 4
+            found = found[~alone] + _one_by_one(found[alone], whole, windows, routes)
+        seen: dict[bytes, int] = {}
+        smallest = np.fromiter((seen.setdefault(whole[a:b], d) for a, b, d in zip(
+            found.starts.tolist(), found.ends.tolist(), found.docs.tolist())), np.int64, len(found.docs))
+        copy = found.docs > smallest
+        del seen
+        sent = found[~copy]
+        sent = sent[np.lexsort((sent.buckets, sent.buckets % groups))]  # documents stay in the order of their ids
+        rows = []
+        for mine in np.split(np.arange(len(sent.docs)), np.flatnonzero(np.diff(sent.buckets % groups)) + 1):
+            if len(mine):
+                part = sent[mine]
+                new = np.flatnonzero(np.append(True, np.diff(part.buckets) != 0))
+                text = windows.joint.join([whole[a:b] for a, b in zip(part.starts.tolist(), part.ends.tolist())])
+                rows.append([int(part.buckets[0] % groups),
+                             _squeeze(part.buckets[new], np.diff(new, append=len(mine)),
+                                      np.add.reduceat(part.ends - part.starts + gap, new)),
+                             _squeeze(part.docs, part.firsts, part.counts), zstandard.compress(text, 6), None])
+        if copy.any():
+            rows[int(ids[0]) % len(rows)][-1] = _squeeze(*_runs(found[copy]))
+        columns = list(zip(*rows)) or [[]] * 5
         return pa.RecordBatch.from_arrays(
             [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(columns)],
-            ["bucket", "strings", "text", "copies"])
+            ["bucket_group", "buckets", "strings", "text", "copies"])
 
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, ids in _batches(stream):
             yield pack(texts, ids)
 
-    return _readable(docs).mapInArrow(run, BUCKETED)
+    return _readable(docs).mapInArrow(run, SENT)
+
+
+def _runs(copies: Strings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, first unit and number of windows of strings, neighbours joined."""
+    copies = copies[np.lexsort((copies.firsts, copies.docs))]
+    after = copies.firsts + copies.counts
+    new = np.flatnonzero(np.append(True, (copies.docs[1:] != copies.docs[:-1]) | (copies.firsts[1:] != after[:-1])))
+    return copies.docs[new], copies.firsts[new], np.add.reduceat(copies.counts, new)
 
 
 @dataclass
@@ -331,58 +356,50 @@ class Bucket:
     docs: np.ndarray
     firsts: np.ndarray
     counts: np.ndarray
-    copies: np.ndarray  # (3, n): document, first unit and windows of each copy
 
 
-def open_bucket(table: pa.Table, windows: Windows) -> Bucket:
-    docs, firsts, counts = np.concatenate([_expand(c) for c in table.column("strings").to_pylist()], axis=1)
-    copies = [_expand(c) for c in table.column("copies").to_pylist()]
-    text = windows.joint.join([t for t in map(zstandard.decompress, table.column("text").to_pylist()) if t])
-    order = np.argsort(docs, kind="stable")
-    if len(order):
+def open_buckets(table: pa.Table, windows: Windows) -> Iterator[Bucket]:
+    """The buckets of a group, one at a time."""
+    parts, gap = defaultdict(list), len(windows.joint)
+    for head, strings, text in zip(*(table.column(c).to_pylist() for c in ("buckets", "strings", "text"))):
+        buckets, counts, sizes = _expand(head)
+        strings, text = _expand(strings), memoryview(zstandard.decompress(text))
+        for bucket, end, n, stop, size in zip(*(c.tolist() for c in (buckets, np.cumsum(counts), counts, np.cumsum(sizes), sizes))):
+            parts[bucket].append((strings[:, end - n:end], text[stop - size:stop - gap]))
+    for bucket in list(parts):
+        columns, texts = zip(*parts.pop(bucket))
+        docs, firsts, counts = np.concatenate(columns, axis=1)
+        text, order = windows.joint.join(texts), np.argsort(docs, kind="stable")
         starts, ends = windows.units(np.frombuffer(text, np.uint8))
         last = np.cumsum(counts + windows.length - 1)
         a, b = starts[last - counts - windows.length + 1], ends[last - 1]
-        text = windows.joint.join([text[x:y] for x, y in zip(a[order].tolist(), b[order].tolist())])
-    return Bucket(text, docs[order], firsts[order], counts[order], np.concatenate(copies, axis=1))
+        yield Bucket(windows.joint.join([text[x:y] for x, y in zip(a[order].tolist(), b[order].tolist())]),
+                     docs[order], firsts[order], counts[order])
 
 
 SPANS = "doc_id long, begin int, end int"
 
 
+def _table(docs: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Table:
+    return pa.table({"doc_id": docs, "begin": begins.astype(np.int32), "end": ends.astype(np.int32)})
+
+
 def spans(bucket: Bucket, repeated: np.ndarray, windows: Windows) -> pa.Table:
-    """The runs of units to remove: those covered by windows marked in ``repeated``, and the copies."""
+    """The runs of units covered by windows marked in ``repeated``."""
     string = np.repeat(np.arange(len(bucket.counts)), bucket.counts)
     place = np.arange(len(string)) - np.repeat(np.cumsum(bucket.counts) - bucket.counts, bucket.counts)
-    fresh = np.append(True, string[1:] != string[:-1]) if len(string) else np.zeros(0, bool)
+    fresh = np.append(True, string[1:] != string[:-1])
     begins = np.flatnonzero(repeated & (fresh | ~np.append(False, repeated[:-1])))
-    stops = np.flatnonzero(repeated & np.append(fresh[1:] | ~repeated[1:], True)) if len(string) else begins
+    stops = np.flatnonzero(repeated & np.append(fresh[1:] | ~repeated[1:], True))
     first = bucket.firsts[string[begins]]
-    doc, begin, count = bucket.copies
-    return pa.table({
-        "doc_id": np.concatenate([bucket.docs[string[begins]], doc]),
-        "begin": np.concatenate([first + place[begins], begin]).astype(np.int32),
-        "end": np.concatenate([first + place[stops] + windows.length, begin + count + windows.length - 1]).astype(np.int32)})
-
-
-def single_spans(table: pa.Table, windows: Windows) -> pa.Table:
-    """The runs of units to remove, from windows that travelled one by one."""
-    number: dict[bytes, int] = {}
-    places = []
-    for strings, text in zip(table.column("strings").to_pylist(), table.column("text").to_pylist()):
-        docs, firsts, which = _expand(strings)
-        contents = windows.split_windows(zstandard.decompress(text))
-        numbers = np.array([number.setdefault(c, len(number)) for c in contents], np.int64)
-        places.append(np.stack([docs, firsts, numbers[which]]))
-    docs, firsts, content = np.concatenate(places, axis=1)
-    smallest = np.full(len(number), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, content, docs)
-    later = docs > smallest[content]
-    doc, begin, count = np.concatenate([_expand(c) for c in table.column("copies").to_pylist()], axis=1)
-    return pa.table({
-        "doc_id": np.concatenate([docs[later], doc]),
-        "begin": np.concatenate([firsts[later], begin]).astype(np.int32),
-        "end": np.concatenate([firsts[later] + windows.length, begin + count + windows.length - 1]).astype(np.int32)})
+    return _table(bucket.docs[string[begins]], first + place[begins], first + place[stops] + windows.length)
+
+
+def copied_spans(table: pa.Table, windows: Windows) -> pa.Table:
+    """The runs of units that were found to be copies before they were sent."""
+    copies = [_expand(c) for c in table.column("copies").to_pylist() if c is not None]
+    docs, firsts, counts = np.concatenate([np.zeros((3, 0), np.int64), *copies], axis=1)
+    return _table(docs, firsts, firsts + counts + windows.length - 1)
 
 
 def repeated_spans(docs: DataFrame, windows: Windows, mark: Callable[[Bucket, Windows], np.ndarray]) -> DataFrame:
@@ -391,16 +408,13 @@ def repeated_spans(docs: DataFrame, windows: Windows, mark: Callable[[Bucket, Wi
     ``mark`` tells, for each window of a bucket, whether a document with a
     smaller id has it too.
     """
-    buckets = bucket_count(docs)
-    windows, spread = balance(docs, windows, buckets)
+    windows, routes = balance(docs, windows, bucket_count(docs))
 
     def search(table: pa.Table) -> pa.Table:
-        if table.column("bucket")[0].as_py() >= buckets:
-            return single_spans(table, windows)
-        bucket = open_bucket(table, windows)
-        return spans(bucket, mark(bucket, windows), windows)
+        found = [spans(bucket, mark(bucket, windows), windows) for bucket in open_buckets(table, windows)]
+        return pa.concat_tables([copied_spans(table, windows), *found])
 
-    return send_windows(docs, windows, spread).groupBy("bucket").applyInArrow(search, SPANS)
+    return send_windows(docs, windows, routes).groupBy("bucket_group").applyInArrow(search, SPANS)
 
 
 def with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:

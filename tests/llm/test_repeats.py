@@ -68,12 +68,13 @@ def test_frequent_grams_are_spread(spark, monkeypatch, operator, length, words):
     monkeypatch.setattr(super_windows, "BUCKET_BYTES", 2000)
     rows = few_grams()
     docs = table(spark, rows)
+    monkeypatch.setattr(super_windows, "SINGLE_WINDOWS", 100)
     windows = super_windows.Windows(length, 10 if not words else 2, words)
-    windows, spread = super_windows.balance(docs, windows, super_windows.bucket_count(docs))
-    assert spread.any()
+    windows, routes = super_windows.balance(docs, windows, super_windows.bucket_count(docs))
+    assert routes.spread.any()
     sizes = {}
-    for row in super_windows.send_windows(docs, windows, spread).collect():
-        sizes[row["bucket"]] = sizes.get(row["bucket"], 0) + len(zstandard.decompress(row["text"]))
+    for row in super_windows.send_windows(docs, windows, routes).collect():
+        sizes[row["bucket_group"]] = sizes.get(row["bucket_group"], 0) + len(zstandard.decompress(row["text"]))
     assert max(sizes.values()) < 0.1 * sum(sizes.values())
 
     units = [text.encode().split() if words else text.encode() for _, text in rows]
@@ -83,6 +84,19 @@ def test_frequent_grams_are_spread(spark, monkeypatch, operator, length, words):
     assert sorted((r[0], r[1], r["n_removed"]) for r in got.collect()) == want
 
 
+@pytest.mark.parametrize("length, gram, words", [(50, 10, False), (13, 2, True)])
+def test_more_buckets_send_no_more(spark, sf01, length, gram, words):
+    """Bytes sent hardly depend on the number of buckets, so they grow in proportion to the corpus."""
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").coalesce(1)
+    sent = []
+    for buckets in (256, 15_000):
+        routes = super_windows.Routes(buckets, np.zeros(1, bool))
+        rows = super_windows.send_windows(docs, super_windows.Windows(length, gram, words), routes)
+        columns = ["buckets", "strings", "text", "copies"]
+        sent.append(sum(len(row[c] or b"") for row in rows.select(*columns).collect() for c in columns))
+    assert sent[1] < 1.1 * sent[0]
+
+
 def test_cleaned_rows_keep_their_columns(spark):
     docs = table(spark, odd_texts())
     cleaned = substring_dedup.remove_repeats(docs)
