@@ -12,6 +12,7 @@ from pricepulse.session import materialize
 
 SPACES = " \t\n\x0b\x0c\r"
 KEYS_PER_FILTER = 500_000
+SHIPPED_KEYS = 20_000_000  # repeated digests whose filter is small enough to go along with every task
 
 
 def normalised(text: Column) -> Column:
@@ -72,15 +73,36 @@ def merge_groups(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return joined.unionByName(screened.where("NOT maybe_stored").select("text_sha256", "best", "size"))
 
 
+def may_repeat(key: Column, repeated: DataFrame) -> Column:
+    """Whether ``key`` may be one of ``repeated``'s (``text_sha256``); always true if these are very many."""
+    many = repeated.count()
+    if many > SHIPPED_KEYS:
+        return F.lit(True)
+    buckets = max(1, -(-many // KEYS_PER_FILTER))
+    filters = {r["bucket"]: r["filter"] for r in build_filters(_bucketed(repeated, buckets)).collect()}
+
+    @F.pandas_udf("boolean")
+    def passes(keys: pd.Series) -> pd.Series:
+        keys = keys.to_numpy(np.int64)
+        found = np.zeros(len(keys), bool)
+        for bucket, blob in filters.items():
+            mine = keys % buckets == bucket
+            found[mine] = fuse_filter.contains(blob, keys[mine].view(np.uint64))
+        return pd.Series(found)
+
+    return passes(key)
+
+
 def check_bytes(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Groups of two or more with ``same``: whether all their texts are equal byte for byte.
+    """Digests with ``same``: whether all their texts are equal byte for byte.
 
-    Each task first reduces the copies it holds, so a text with very many
-    copies is not gathered in one place.
+    A filter of the repeated digests leaves out nearly all other texts.  Each
+    task then reduces the copies it holds, so a text with very many copies is
+    not gathered in one place.
     """
     repeated = materialize(groups.where("size > 1").select("text_sha256"), "repeated-digests")
     text = docs.select(normalised(F.col("text")).alias("text")).withColumn("text_sha256", F.sha2("text", 256))
-    return text.join(repeated, "text_sha256").groupBy("text_sha256").agg(
+    return text.where(may_repeat(F.xxhash64("text_sha256"), repeated)).groupBy("text_sha256").agg(
         (F.min("text") == F.max("text")).alias("same"))
 
 
@@ -115,8 +137,17 @@ def deduplicate(docs: DataFrame, is_stored: Column | None = None) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row keeps."""
-    kept = deduplicate(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_sha"))
+    """``docs`` with one row of each group of equal texts, see ``deduplicate``.
+
+    Of rows that repeat both id and text, exactly one stays.
+    """
+    kept = materialize(deduplicate(docs).where("kept").groupBy("doc_id", "text_sha256").agg(
+        F.count(F.lit(1)).alias("times")), "kept-texts").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_sha"), "times")
     rows = docs.select(F.struct("*").alias("row"), F.sha2(normalised(F.col("text")), 256).alias("sha"))
     same = rows["row.doc_id"].eqNullSafe(kept["_kept_id"]) & (rows["sha"] == kept["_sha"])
-    return rows.join(kept, same, "left_semi").select("row.*")
+    once = rows.join(kept.where("times = 1"), same, "left_semi")
+    several = kept.where("times > 1")
+    if not several.isEmpty():
+        repeats = rows.join(several, same, "left_semi").groupBy("row.doc_id", "sha").agg(F.first("row").alias("row"))
+        once = once.unionByName(repeats.select("row", "sha"))
+    return once.select("row.*")
