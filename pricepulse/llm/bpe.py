@@ -20,7 +20,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # No match of PATTERN reaches from a visible character into the white space
 # after it, so a text may be cut there without changing its tokens.
-SAFE_CUT = re.compile(r"(?<=[!-~])(?=[ \n])")
+SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
 LONG_TEXT = 100_000
 
 

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import os
-import re
 import sys
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -16,60 +13,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
+from pricepulse.llm import bpe
 from pricepulse.llm.configuration_lp import Plan, plan_sequences
 from pricepulse.llm.numbering import with_group_index
 from pricepulse.session import materialize
 
 SEQUENCE_LENGTH = 1024
 END_OF_TEXT = 2
-CACHED_UNITS = 400_000
-
-# A unit is a run of visible characters with the white space before it.  The
-# tokenizer's own split never joins a visible character with white space after
-# it, so a text has the tokens of its units.  Information separators are white
-# space in Python only; texts with them are encoded whole.
-UNIT = re.compile(r"\s*\S+|\s+")
-SEPARATOR = re.compile("[\x1c-\x1f]")
-
-
-@lru_cache(maxsize=2)
-def _load(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    # Tasks run side by side; threads of their own cost more than they save on short units.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {}
 
 
 def _as_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian 32-bit numbers."""
     cells = array("I", ids)
     if sys.byteorder == "big":
         cells.byteswap()
     return cells.tobytes()
 
 
-def token_bytes(definition: str, texts: list[str]) -> Iterator[bytes]:
-    """Each text's ids as little-endian 32-bit numbers.
-
-    Words repeat, so ids are kept by unit and only new units are encoded.
-    """
-    tokenizer, known = _load(definition)
-    for text in texts:
-        units = [text] if SEPARATOR.search(text) else UNIT.findall(text)
-        new = list(set(units).difference(known))
-        if len(known) + len(new) > CACHED_UNITS:
-            known.clear()
-            new = list(set(units))
-        known.update(zip(new, (_as_bytes(e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        yield b"".join([known[unit] for unit in units])
-
-
-def pieces(docs: DataFrame, definition: str, length: int = SEQUENCE_LENGTH, end: int = END_OF_TEXT) -> DataFrame:
+def pieces(docs: DataFrame, ranks: bytes, length: int = SEQUENCE_LENGTH, end: int = END_OF_TEXT) -> DataFrame:
     """Documents as token pieces of at most ``length``: place, size and checksum of each.
 
-    ``definition`` is a tokenizer's JSON.  Each document ends with the id
+    ``ranks`` is the contents of a rank file.  Each document ends with the id
     ``end``.  One that is too long is cut so that only its first piece may be
     shorter than ``length``.
     """
@@ -77,10 +42,11 @@ def pieces(docs: DataFrame, definition: str, length: int = SEQUENCE_LENGTH, end:
         "piece int, start long, length int, ids_crc32 long").fields])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = bpe.rank_encoding(ranks)
         for batch in batches:
             source, rows = [], []
-            for i, ids in enumerate(token_bytes(definition, [t or "" for t in batch.column("text").to_pylist()])):
-                ids += _as_bytes([end])
+            for i, text in enumerate(batch.column("text").to_pylist()):
+                ids = _as_bytes([*bpe.encode(encoding, text or ""), end])
                 size = len(ids) // 4
                 bounds = [0, *range(size % length or length, size + 1, length)] if size > length else [0, size]
                 for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
@@ -107,7 +73,7 @@ def place(numbered: DataFrame, plan: Plan) -> DataFrame:
         "_at.sequence_id", "_at.offset")
 
 
-def pack(docs: DataFrame, definition: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
+def pack(docs: DataFrame, ranks: bytes, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """One row per piece with its sequence and its offset there, gapless from 0.
 
     Only the number of pieces of each length, at most ``length`` numbers, goes
@@ -115,7 +81,7 @@ def pack(docs: DataFrame, definition: str, length: int = SEQUENCE_LENGTH) -> Dat
     length.  Null and empty texts are one closing id.  Repeated rows are packed
     each; other columns are not read; an empty table gives no rows.
     """
-    cut = materialize(pieces(docs, definition, length), "token-pieces")
+    cut = materialize(pieces(docs, ranks, length), "token-pieces")
     counts = np.zeros(length + 1, np.int64)
     for row in cut.groupBy("length").count().collect():
         counts[row["length"]] = row["count"]

@@ -54,9 +54,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of every document's ids and decoded bytes."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as ranks:
-        return bpe.round_trip_digests(_documents(spark, data_dir), ranks.read())
+    return bpe.round_trip_digests(_documents(spark, data_dir), token_ranks(tokenizer_dir))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,11 +95,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token pieces with their places in sequences of 1024 tokens."""
-    return packing.pack(_documents(spark, data_dir), tokenizer_definition(tokenizer_dir))
+    return packing.pack(_documents(spark, data_dir), token_ranks(tokenizer_dir))
 
 
-def tokenizer_definition(tokenizer_dir: str | None = None) -> str:
-    """The JSON of the byte-level tokenizer in ``tokenizer_dir`` (default: TOKENIZER_DIR)."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as definition:
-        return definition.read()
+def token_ranks(tokenizer_dir: str | None = None) -> bytes:
+    """The rank file of the byte-level tokenizer in ``tokenizer_dir`` (default: TOKENIZER_DIR)."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as ranks:
+        return ranks.read()
