@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from pricepulse.llm.texts import map_texts
 from pricepulse.llm.words import Words, bucket, chunks
+from pricepulse.session import materialize
 
 BITS = 22
 PREFIXES = (4, 5, 6, 7)
 LEARNING_ROWS = 4000  # confirmed examples, and unlabelled texts, that the classifier is fitted on at most
-LEARNING_BYTES = 20_000  # longer texts are scored, but not learnt from
-MIN_EXAMPLES, MIN_SHARE, MIN_LIFT = 3, 0.03, 4.0  # for a feature to get a weight
+LEARNING_BYTES = 20_000  # longer texts are learnt from only if there are too few others
+LONG_ROWS = 200  # longer texts of each kind that are learnt from at most, the shortest first
+MIN_EXAMPLES, MIN_SHARE, MIN_LIFT = 3, 0.02, 6.0  # for a feature to get a weight
 
 
 @dataclass(frozen=True)
@@ -111,30 +113,45 @@ def score(texts: list[bytes], classifier: Classifier, places: np.ndarray) -> np.
     return 1 / (1 + np.exp(-np.clip(out + classifier.bias, -30, 30)))
 
 
-def _sample(ids: DataFrame, rows: int) -> DataFrame:
-    """At most ``rows`` ids, always the same ones."""
-    return ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+def _sample(texts: DataFrame, rows: int, long_share: float | None = None) -> tuple[DataFrame, float]:
+    """The ids of at most ``rows`` texts, always the same ones, and the share of long texts among them.
+
+    Long texts fill up the sample, or make up the share ``long_share`` of it.
+    """
+    ids = materialize(texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("bytes")), "text-sizes")
+    is_long = F.col("bytes") > LEARNING_BYTES
+    short = ids.where(~is_long).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    found = short.count()
+    wanted = rows - found if long_share is None else round(found * long_share / max(1 - long_share, 1 / rows))
+    long = ids.where(is_long).orderBy("bytes", "doc_id").limit(min(wanted, LONG_ROWS))
+    more = long.count()
+    if long_share:
+        short = short.limit(round(more * (1 - long_share) / long_share))
+    return short.unionByName(long).select("doc_id"), more / max(found + more, 1)
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn: Column, rows: int = LEARNING_ROWS) -> Classifier:
     """Train on the texts whose ``doc_id`` satisfies ``learn``.
 
     The class prior is the toxic share of the labelled rows among them.  At
-    most ``rows`` confirmed and ``rows`` unlabelled texts are used, none longer
-    than 20,000 bytes.
+    most ``rows`` confirmed and ``rows`` unlabelled texts are used.  Texts of
+    more than 20,000 bytes are used only where there are fewer confirmed ones.
+    As long texts have more words of any kind, as large a share of the
+    unlabelled texts is then long.
     """
     allowed = labels.where(learn & F.col("doc_id").isNotNull())
     toxic = F.col("toxic") == 1
     prior = allowed.agg(F.avg(toxic.cast("double"))).first()[0] or 0.0
-    texts = docs.where(learn & F.col("doc_id").isNotNull() & (F.octet_length("text") <= LEARNING_BYTES))
+    texts = docs.where(learn & F.col("doc_id").isNotNull() & F.col("text").isNotNull())
 
     def features(ids: DataFrame) -> list[np.ndarray]:
-        chosen = texts.join(F.broadcast(_sample(ids, rows)), "doc_id")  # at most ``rows`` ids
+        chosen = texts.join(F.broadcast(ids), "doc_id")  # at most ``rows`` ids
         run = lambda batch: {"features": pa.array([f.astype(np.int32) for f in text_features(batch)], pa.list_(pa.int32()))}
         table = map_texts(chosen, run, "features array<int>").orderBy("doc_id").toArrow()
         return [np.array(f.values, np.int64) for f in table.column("features")]
 
-    return train(features(allowed.where(toxic)), features(texts), prior)
+    confirmed, long_share = _sample(texts.join(allowed.where(toxic).select("doc_id").distinct(), "doc_id", "left_semi"), rows)
+    return train(features(confirmed), features(_sample(texts, rows, long_share)[0]), prior)
 
 
 def score_documents(docs: DataFrame, classifier: Classifier) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from pricepulse.llm import language, language_crf, toxicity
 from pricepulse.llm.words import Words
@@ -89,6 +90,23 @@ def test_toxicity_of_held_out_texts(spark):
     assert toxicity.score_documents(docs.limit(0), classifier).count() == 0
 
 
+@pytest.mark.parametrize("clean_words", [40, 6000])
+def test_long_toxic_texts_are_learnt(spark, clean_words):
+    """All confirmed texts are long; the insult is made up for the test."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(300):
+        words = sentence(rng, "aa", 6000 if i % 3 else clean_words).split()
+        if i % 15 == 1:
+            words[rng.randrange(len(words))] = "Blorp!"
+        rows.append((i, " ".join(words)))
+    docs = table(spark, rows)
+    assert all(len(text) > toxicity.LEARNING_BYTES for i, text in rows if i % 15 == 1)
+    marks = spark.createDataFrame([(i, int(i % 15 == 1)) for i in range(300)], "doc_id long, toxic int")
+    got = by_id(toxicity.score_documents(docs, toxicity.fit(docs, marks, F.col("doc_id") % 7 != 0)))
+    assert all(got[i][0][1] == int(i % 15 == 1) for i in range(300))
+
+
 def test_no_confirmed_text_gives_low_scores(spark):
     docs = table(spark, odd_texts())
     none = spark.createDataFrame([], "doc_id long, toxic int")
