@@ -49,6 +49,12 @@ def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 8) -> None:
-    """Write ``docs`` as one folder per shard (``shard=0``, ``shard=1``, ...)."""
+    """Write ``docs`` as one folder per shard (``shard=0``, ``shard=1``, ...).
+
+    If ``docs`` has a column ``shard``, it is kept and the folders are named ``_shard=0`` and so on.
+    """
+    name = "shard"
+    while name in docs.columns:
+        name = f"_{name}"
     key = F.coalesce(F.col("doc_id"), F.crc32(F.encode(F.coalesce(F.col("text"), F.lit("")), "UTF-8")))
-    docs.withColumn("shard", jump_shard(key, shards)).write.partitionBy("shard").parquet(path)
+    docs.withColumn(name, jump_shard(key, shards)).write.partitionBy(name).parquet(path)

@@ -165,6 +165,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
     Rows without an id stay unless a row with an id has the same fingerprint.
+    Rows that repeat an id stay or go together.
     """
     found = near_duplicates(docs)
     kept = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_kept_id")).distinct()

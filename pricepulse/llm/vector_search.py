@@ -20,9 +20,9 @@ from pricepulse.llm.centre_tree import Tree, grow
 from pricepulse.session import materialize
 
 SAMPLE_ROWS = 20_000  # vectors that the tree is grown on at most
-LEAF_ROWS = 500  # vectors in a leaf that are aimed at; large tables have more
+LEAF_ROWS = 2000  # vectors in a leaf that are aimed at; large tables have more
 MEASURED_QUERIES = 200  # queries answered over all vectors
-RECALL = 0.98  # share of their nearest vectors that the visited leaves must hold
+RECALL = 0.95  # share of their nearest vectors that the visited leaves must hold
 CELL_VALUES = 4_000_000  # numbers that one task compares at a time, on each side
 FOUND = "array<struct<away: double, vec_id: long>>"
 
@@ -58,31 +58,41 @@ def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def nearest(queries: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each query, the rows of its k nearest vectors and of all that tie with the last, and their products.
+def nearest(query: np.ndarray, vectors: np.ndarray, rough: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rows whose ``rough`` product reaches ``least``, and their exact products."""
+    near = np.flatnonzero(rough >= least)
+    return near, (vectors[near] * query).sum(axis=1)
 
-    A fast product finds the candidates; their own products are then summed in
-    one order, so equal vectors have equal ones.
+
+def found_in(queries: np.ndarray, vectors: np.ndarray, ids: pa.ListArray, k: int) -> pa.ListArray:
+    """For each query, its k nearest ids, nearest first; ``away`` is the negative product.
+
+    A matrix product finds the candidates.  Their own products are then summed in
+    one order, so equal vectors have equal ones.  Only queries with ties at the
+    end, or copies among their candidates, are looked at one by one.
     """
+    bounds, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
+    sizes, width, found = np.diff(bounds), min(k, len(vectors)), []
     for begin in range(0, len(queries), 256):
         part = queries[begin:begin + 256]
         rough = part @ vectors.T
-        last = np.partition(rough, -k, axis=1)[:, -k] if k < len(vectors) else np.full(len(part), -np.inf)
-        slack = 1e-9 * np.abs(rough).max(axis=1)
-        for query, row, least in zip(part, rough, last - slack):
-            near = np.flatnonzero(row >= least)
-            yield near, (vectors[near] * query).sum(axis=1)
-
-
-def found_in(queries: np.ndarray, vectors: np.ndarray, ids: pa.Array, k: int) -> Iterator[list[dict]]:
-    """For each query, the k nearest ids (``away`` is the negative product), nearest first."""
-    bounds, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
-    for near, product in nearest(queries, vectors, k):
-        sizes = bounds[near + 1] - bounds[near]
-        at = np.repeat(bounds[near] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        away, vec_id = np.repeat(-product, sizes), flat[at]
-        order = np.lexsort((vec_id, away))[:k]
-        yield [{"away": a, "vec_id": i} for a, i in zip(away[order].tolist(), vec_id[order].tolist())]
+        near = np.argpartition(rough, len(vectors) - width, axis=1)[:, len(vectors) - width:]
+        least = np.take_along_axis(rough, near, 1).min(axis=1) - 1e-9 * np.abs(rough).max(axis=1)
+        away, vec_id = -(vectors[near] * part[:, None]).sum(axis=2), flat[bounds[near]]
+        order = np.lexsort((vec_id, away), axis=1)
+        rows = list(zip(np.take_along_axis(away, order, 1), np.take_along_axis(vec_id, order, 1)))
+        several = ((rough >= least[:, None]).sum(axis=1) > width) | (sizes[near] > 1).any(axis=1)
+        for i in np.flatnonzero(several):
+            at, product = nearest(part[i], vectors, rough[i], least[i])
+            of = np.repeat(np.arange(len(at)), sizes[at])
+            copy = np.arange(len(of)) - np.repeat(np.cumsum(sizes[at]) - sizes[at], sizes[at])
+            away, vec_id = -product[of], flat[bounds[at][of] + copy]
+            order = np.lexsort((vec_id, away))[:k]
+            rows[i] = away[order], vec_id[order]
+        found += rows
+    ends = np.cumsum([0, *(len(a) for a, _ in found)])
+    away, vec_id = (pa.array(np.concatenate(column)) for column in zip(*found))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([away, vec_id], ["away", "vec_id"]))
 
 
 def _merged(found: str, k: int) -> Column:
@@ -121,13 +131,10 @@ def calibrate(dealt: DataFrame, queries: DataFrame, tree: Tree, k: int, recall:
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
             if batch.num_rows:
-                leaf = batch.column("leaf").to_numpy()
-                found = [sorted(zip((-product).tolist(), leaf[near].tolist()))[:k]
-                         for near, product in nearest(asked, as_matrix(batch.column("vector")), k)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(len(asked)), pa.int32()),
-                     pa.array([[{"away": a, "vec_id": leaf} for a, leaf in f] for f in found],
-                              pa.list_(pa.struct([("away", pa.float64()), ("vec_id", pa.int64())])))], ["query", "found"])
+                leaf = pa.ListArray.from_arrays(pa.array(range(batch.num_rows + 1), pa.int32()),
+                                                batch.column("leaf").cast(pa.int64()))
+                found = found_in(asked, as_matrix(batch.column("vector")), leaf, k)
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(asked)), pa.int32()), found], ["query", "found"])
 
     truth = dealt.select("vector", "leaf").mapInArrow(run, f"query int, found {FOUND}").groupBy("query").agg(
         _merged("found", k).alias("found")).collect()
@@ -168,14 +175,13 @@ def search_leaves(dealt: DataFrame, routed: DataFrame, k: int, cell_rows: int) -
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     there = dealt.join(cells, "leaf").select("leaf", share("blocks").alias("block"), every("shifts").alias("shift"), "vector", "ids")
     asked = visits.join(cells, "leaf").select("leaf", every("blocks").alias("block"), share("shifts").alias("shift"), "key", "vector")
-    kind = pa.list_(pa.struct([("away", pa.float64()), ("vec_id", pa.int64())]))
 
     def compare(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        found = []
-        if len(queries) and len(vectors):
-            ids = pa.concat_arrays(vectors["ids"].chunks)
-            found = list(found_in(as_matrix(queries["vector"]), as_matrix(vectors["vector"]), ids, k))
-        return pa.table({"key": queries["key"].slice(0, len(found)), "found": pa.array(found, kind)})
+        if not len(queries) or not len(vectors):
+            kind = pa.list_(pa.struct([("away", pa.float64()), ("vec_id", pa.int64())]))
+            return pa.table({"key": pa.array([], pa.int64()), "found": pa.array([], kind)})
+        ids = pa.concat_arrays(vectors["ids"].chunks)
+        return pa.table({"key": queries["key"], "found": found_in(as_matrix(queries["vector"]), as_matrix(vectors["vector"]), ids, k)})
 
     compared = asked.groupBy(*CELL).cogroup(there.groupBy(*CELL)).applyInArrow(compare, f"key long, found {FOUND}")
     return compared.groupBy("key").agg(_merged("found", k).alias("found"))
