@@ -3,6 +3,10 @@
 ``run`` applies the stages in order.  Each stage's result is written to the
 session's shared folder and read back, so a lost executor or a failed stage
 never repeats earlier ones.
+
+Null texts count as empty.  An empty table stays empty through all stages.  Of
+rows that repeat both id and text, one stays.  Stages before the last return
+the columns they are given, whatever their names.
 """
 
 from __future__ import annotations
@@ -40,7 +44,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token pieces with their places in sequences of 1024 tokens."""
-    return packing.pack(docs, queries.tokenizer_definition())
+    return packing.pack(docs, queries.token_ranks())
 
 
 STAGES = [
