@@ -122,7 +122,7 @@ def _sample(texts: DataFrame, rows: int, long_share: float | None = None) -> tup
     is_long = F.col("bytes") > LEARNING_BYTES
     short = ids.where(~is_long).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     found = short.count()
-    wanted = rows - found if long_share is None else round(found * long_share / max(1 - long_share, 1 / rows))
+    wanted = rows - found if long_share is None else round(rows * long_share)
     long = ids.where(is_long).orderBy("bytes", "doc_id").limit(min(wanted, LONG_ROWS))
     more = long.count()
     if long_share:
