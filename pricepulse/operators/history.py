@@ -8,7 +8,10 @@ map side, so a key published many times never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepulse.functions.money import MONEY_LIMIT, money_mean
@@ -145,39 +148,32 @@ def report(snapshot: DataFrame) -> DataFrame:
     ).orderBy(F.desc("metric_date"), F.asc("category"))
 
 
-def register_views(snapshot: DataFrame) -> None:
-    """Make the report and the audit of repeated keys readable by name in SQL.
+def row_rules() -> Column:
+    """The table rules that a metric row breaks by itself, in report order.
 
-    They are the temporary views ``price_report`` and ``price_duplicate_keys``
-    of the session.
+    Every column but ``run_id`` must have a value.  Audit times that a row does
+    not have yet are not looked at.
     """
-    report(snapshot).createOrReplaceTempView("price_report")
-    duplicate_keys(snapshot).createOrReplaceTempView("price_duplicate_keys")
+    filled = [F.col(c).isNull() for c in (*KEY, *METRICS, "source_endpoint")]
+    prices = [F.coalesce(F.abs(F.col(c)) >= F.lit(MONEY_LIMIT), F.lit(False)) for c in ("avg_price", "min_price", "max_price")]
+    in_order = (F.col("min_price") <= F.col("avg_price")) & (F.col("avg_price") <= F.col("max_price"))
+    return F.array_compact(F.array(
+        F.when(reduce(or_, filled), F.lit(NULL_VALUE)),
+        F.when(F.length("category") > CATEGORY_MAX_CHARS, F.lit(CATEGORY_TOO_LONG)),
+        F.when(F.length("run_id") > RUN_ID_MAX_CHARS, F.lit(RUN_ID_TOO_LONG)),
+        F.when(reduce(or_, prices), F.lit(MONEY_OUT_OF_RANGE)),
+        F.when(F.col("product_count") < 0, F.lit(NEGATIVE_COUNT)),
+        F.when(F.coalesce(~in_order, F.lit(False)), F.lit(PRICE_ORDER)),
+    ))
 
 
 def constraint_violations(snapshot: DataFrame) -> DataFrame:
     """One row per stored snapshot row and table rule it breaks."""
-    required = [c for c in SNAPSHOT_COLUMNS if c != "run_id"]
-    any_null = F.lit(False)
-    for c in required:
-        any_null = any_null | F.col(c).isNull()
-    prices = ["avg_price", "min_price", "max_price"]
-    out_of_range = F.lit(False)
-    for c in prices:
-        out_of_range = out_of_range | F.coalesce(F.abs(F.col(c)) >= F.lit(MONEY_LIMIT), F.lit(False))
-    order_broken = ~(
-        (F.col("min_price") <= F.col("avg_price")) & (F.col("avg_price") <= F.col("max_price")))
     counts = snapshot.where(F.col("metric_date").isNotNull() & F.col("category").isNotNull()) \
         .groupBy(*KEY).agg(F.count(F.lit(1)).alias("key_rows"))
-    rules = F.array_compact(F.array(
-        F.when(any_null, F.lit(NULL_VALUE)),
-        F.when(F.length("category") > CATEGORY_MAX_CHARS, F.lit(CATEGORY_TOO_LONG)),
-        F.when(F.length("run_id") > RUN_ID_MAX_CHARS, F.lit(RUN_ID_TOO_LONG)),
-        F.when(out_of_range, F.lit(MONEY_OUT_OF_RANGE)),
-        F.when(F.col("product_count") < 0, F.lit(NEGATIVE_COUNT)),
-        F.when(F.coalesce(order_broken, F.lit(False)), F.lit(PRICE_ORDER)),
-        F.when(F.coalesce(F.col("key_rows") > 1, F.lit(False)), F.lit(DUPLICATE_KEY)),
-    ))
+    untimed = F.when(F.col("updated_at").isNull() | F.col("created_at").isNull(), F.lit(NULL_VALUE))
+    repeated = F.when(F.col("key_rows") > 1, F.lit(DUPLICATE_KEY))
+    rules = F.array_distinct(F.array_compact(F.concat(F.array(untimed), row_rules(), F.array(repeated))))
     return (
         snapshot.join(counts, KEY, "left")
         .select("metric_date", "category", "run_id", "updated_at", F.explode(rules).alias("rule"))

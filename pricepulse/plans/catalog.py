@@ -132,3 +132,38 @@ class PayloadCatalog:
         """Metrics per valid body and category, with the body's endpoint."""
         endpoints = self.verdicts.select("run_id", "landed_at", "source_endpoint")
         return metrics.landing_category_metrics(self.stats, self.verdicts).join(endpoints, ["run_id", "landed_at"])
+
+
+class AllCatalogs:
+    """The landings of flattened and JSON catalogs together; ``kind`` tells them apart."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.flat = FlatCatalog.read(spark, data_dir)
+        self.bodies = PayloadCatalog.read(spark, data_dir)
+        self.runs = read_table(spark, data_dir, "fetch_runs", ["run_id", "source_id", "logical_date"])
+
+    def _both(self, flat: DataFrame, bodies: DataFrame, *columns: str) -> DataFrame:
+        columns = columns or flat.columns
+        return flat.select(F.lit("products").alias("kind"), *columns).unionByName(
+            bodies.select(F.lit("payload").alias("kind"), *columns))
+
+    @cached_property
+    def stats(self) -> DataFrame:
+        return self._both(self.flat.stats, self.bodies.stats)
+
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        return self._both(self.flat.verdicts, self.bodies.verdicts, "run_id", "landed_at", "valid", "error",
+                          "error_position", "error_category")
+
+    @cached_property
+    def valid_landings(self) -> DataFrame:
+        """Valid landings of known runs with their source and date."""
+        return self.verdicts.where("valid").select("kind", "run_id", "landed_at").join(self.runs, "run_id")
+
+    @cached_property
+    def products(self) -> DataFrame:
+        """Product rows with title, category and parsed price; copies of a row count once."""
+        flat = products.normalize_flat_products(products.clean_landed_rows(self.flat.rows))
+        return self._both(flat, payloads.priced_products(self.bodies.elements), "run_id", "landed_at", "position",
+                          "product_id", "title", "category", "category_type", "price_status", "price", "cat_exact")

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pricepulse.operators import catalog_analysis as CA
 from pricepulse.operators import fetch_log as FL
 from pricepulse.operators import history as H
+from pricepulse.operators import market as M
 from pricepulse.operators import products as P
 from pricepulse.operators import validation as V
-from pricepulse.plans.catalog import FlatCatalog, PayloadCatalog
+from pricepulse.plans.catalog import AllCatalogs, FlatCatalog, PayloadCatalog
 from pricepulse.sources import payloads as PL
 from pricepulse.sources.tables import read_table
 
@@ -377,3 +378,31 @@ def snapshot_history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot rows left from an older run because a rerun dropped the category."""
     return H.stale_rows(_snapshot(spark, data_dir), _history(spark, data_dir))
+
+
+# ---------------------------------------------------------------- all sources together
+
+def product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each product was listed with which title, category and price, and what is current."""
+    catalogs = AllCatalogs(spark, data_dir)
+    return M.product_versions(catalogs.products, catalogs.valid_landings)
+
+
+def source_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's mean price per category and date against all sources together, the cheapest first."""
+    catalogs = AllCatalogs(spark, data_dir)
+    return M.source_price_comparison(catalogs.stats, catalogs.valid_landings)
+
+
+def complete_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily metrics over all sources; one without a valid catalog that day counts with its last one."""
+    catalogs = AllCatalogs(spark, data_dir)
+    return M.complete_daily_metrics(catalogs.stats, catalogs.valid_landings, catalogs.runs)
+
+
+def mend_rejected_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics that rejected catalogs would have had with each product's last valid price and category."""
+    catalogs = AllCatalogs(spark, data_dir)
+    return M.mended_metrics(catalogs.products, catalogs.verdicts, catalogs.runs).select(
+        "run_id", "kind", "landed_at", "metric_date", "category", "avg_price", "min_price", "max_price", "product_count",
+        "mended_count")

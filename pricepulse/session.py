@@ -58,6 +58,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def materialize(df, name: str):
     """Write ``df`` once as a Parquet table in the shared work folder and read it back.
 

@@ -11,7 +11,7 @@ form (``19.90``, ``1e2``) for the raw-price text and exact arithmetic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepulse.functions import json_values as J
@@ -126,28 +126,40 @@ def element_rows(parsed: DataFrame) -> DataFrame:
     return typed.select(*cols)
 
 
+def _title() -> Column:
+    """The title cut to 200 characters, ``None`` for JSON null and ``''`` when absent."""
+    return (
+        F.when(F.col("element_type") != F.lit("object"), F.lit(None).cast("string"))
+        .when(F.col("title_type") == F.lit("absent"), F.lit(""))
+        .otherwise(F.substring(J.python_text(F.col("title_v"), F.col("title_type"), F.col("title_text")), 1, TITLE_CHARS))
+    )
+
+
 def payload_products(elements: DataFrame) -> DataFrame:
     """Ordered product rows of each array body, fields as the job reads them.
 
-    ``title`` is cut to 200 characters, reads ``None`` for JSON null and ``''``
-    when absent; other fields are null when absent or JSON null.
+    Fields other than the title are null when absent or JSON null.
     """
-    is_obj = F.col("element_type") == F.lit("object")
-    title = (
-        F.when(~is_obj, F.lit(None).cast("string"))
-        .when(F.col("title_type") == F.lit("absent"), F.lit(""))
-        .otherwise(F.substring(J.python_text(F.col("title_v"), F.col("title_type"), F.col("title_text")), 1, TITLE_CHARS))
-    )
     return elements.select(
         *LANDING, "position", "element_type",
         F.col("id_text").alias("product_id"),
-        title.alias("title"),
+        _title().alias("title"),
         F.col("price_text").alias("price_raw"),
         F.col("category_text").alias("category"),
         F.col("category_type"),
     )
 
 
+def priced_products(elements: DataFrame) -> DataFrame:
+    """The products of array bodies with title, category and parsed price."""
+    status, price = money.price_columns(F.col("price_text"), F.col("price_type").isin("string", "number"))
+    text = F.col("category_text")
+    return elements.where(F.col("element_type") == F.lit("object")).select(
+        "run_id", F.col("fetched_at").alias("landed_at"), "position", F.col("id_text").alias("product_id"),
+        _title().alias("title"), text.alias("category"), "category_type", status.alias("price_status"), price.alias("price"),
+        ((F.col("category_type") == F.lit("string")) & (text == strip_ws(text))).alias("cat_exact"))
+
+
 def normalize_payload_products(elements: DataFrame) -> DataFrame:
     """Element rows in the normalized product shape used by validation.
 

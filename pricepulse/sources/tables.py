@@ -82,6 +82,14 @@ PRICE_SNAPSHOT = T.StructType(
     _METRICS + [T.StructField("updated_at", T.TimestampNTZType()), T.StructField("created_at", T.TimestampNTZType())]
 )
 
+FEED_RESPONSES = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("try_number", T.IntegerType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("elapsed_ms", T.LongType()),
+    T.StructField("body", T.StringType()),
+])
+
 SCHEMAS = {
     "feed_sources": FEED_SOURCES,
     "fetch_runs": FETCH_RUNS,
@@ -90,6 +98,7 @@ SCHEMAS = {
     "feed_products": FEED_PRODUCTS,
     "price_history": PRICE_HISTORY,
     "price_snapshot": PRICE_SNAPSHOT,
+    "feed_responses": FEED_RESPONSES,
 }
 
 

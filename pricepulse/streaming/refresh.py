@@ -8,8 +8,7 @@ A landing log in the warehouse (``landings/``) records every landing the
 stream has taken, with the epoch that first took it.  A landing that shows
 up again in a later batch (a shipped copy) is skipped, so it appends no
 history and changes no metric.  A batch replayed after a crash re-runs its
-own landings: history rows whose ``publish_id`` is stored are not appended
-again and the snapshot upsert gives the same rows.
+own landings: those that are already published change nothing.
 
 JSON bodies are complete on arrival.  Flattened rows of one landing may be
 split over several files; rows wait in a per-epoch pending table until a
@@ -28,7 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricepulse.operators.products import LANDING
 from pricepulse.plans.catalog import FlatCatalog, PayloadCatalog
-from pricepulse.plans.publish import Warehouse, landing_publish_id, publish, stamp_metrics, table_exists
+from pricepulse.plans.publish import landing_publish_id, publish, stamp_metrics
+from pricepulse.plans.warehouse import Warehouse
+from pricepulse.session import table_exists
 from pricepulse.sources.tables import FEED_PAYLOADS, FEED_PRODUCTS
 
 STREAM_TOKEN = "stream"

@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from pricepulse.plans.publish import Warehouse
+from pricepulse.plans.warehouse import Warehouse
 from pricepulse.sources.tables import FEED_PAYLOADS, FETCH_ATTEMPTS
 from pricepulse.streaming import refresh
 from pricepulse.streaming.fetch_monitor import read_hourly_failures, start_hourly_failure_monitor
