@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepulse.functions.text import strip_ws
@@ -15,8 +15,9 @@ WIDE_TYPE = "decimal(38,12)"
 
 # Stored money is NUMERIC(12,2): anything at or above 10^10 does not fit.
 MONEY_LIMIT = Decimal("10000000000")
-# The smallest value that rounds to 10^10, and the largest amount below it.
+# The smallest value that rounds to 10^10, its digits, and the largest amount below it.
 ROUNDS_TO_LIMIT = Decimal("9999999999.995")
+LIMIT_DIGITS = "9999999999995"
 LARGEST = Decimal("9999999999.99")
 
 # A decimal literal as Python's Decimal() accepts it (NaN and Infinity aside):
@@ -37,36 +38,41 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def price_columns(raw: Column | str, parsable: Column | None = None) -> tuple[Column, Column]:
-    """Return ``(status, price)`` for a raw price text.
+def with_price(rows: DataFrame, raw: Column | str, parsable: Column | None = None) -> DataFrame:
+    """Add ``price_status`` and ``price`` for the raw price text ``raw`` of each row.
 
     ``parsable`` is false for values that can never be numbers whatever their
     text (a JSON boolean, array or object).  ``price`` is the exact value as
     ``DECIMAL(22,12)`` (half-up at 12 fractional digits) when the status is ok.
 
     The sign is read from the text, not from the rounded decimal, so that
-    ``-1e-30`` is negative while ``-0`` is zero.
+    ``-1e-30`` is negative while ``-0`` is zero.  Each step reads plain columns
+    of the step before, so a text is parsed once.
     """
-    raw = _c(raw)
-    stripped = strip_ws(raw)
-    cleaned = F.regexp_replace(stripped, "_", "")
-    mantissa = F.regexp_extract(cleaned, r"^[+-]?([0-9.]*)", 1)
-    negative = cleaned.startswith("-") & mantissa.rlike("[1-9]")
-    wide = cleaned.try_cast(WIDE_TYPE)
-    # Digits beyond the 38th are cut, not rounded, so no value is lifted to the limit.
-    finest = F.regexp_replace(cleaned, r"^([+-]?[0-9.]{38})[0-9]+", "$1").try_cast("decimal(38,27)")
-    numeric = stripped.rlike(NUMERIC_PATTERN)
+    raw, text, number, value = _c(raw), F.col("_text"), F.col("_number"), F.col("_value")
+    rows = rows.withColumn("_text", strip_ws(raw)).withColumn("_number", F.regexp_replace(text, "_", ""))
+    # A decimal would be written out in full for an exponent of many digits.  The value is then 0 or far
+    # too large, which a double tells as well.
+    short = (F.length(number) < 8) | ~number.rlike(r"[eE][+-]?[0-9]{5,}$")
+    rows = rows.withColumn("_value", F.coalesce(
+        F.when(short, number.try_cast(WIDE_TYPE)), number.try_cast("double").try_cast(WIDE_TYPE)))
+    mantissa = F.regexp_extract(number, r"^[+-]?([0-9.]*)", 1)
+    # At the limit, the digits tell whether the value was rounded up to it.
+    reached = F.regexp_replace(mantissa, r"^[0.]+|\.", "").startswith(LIMIT_DIGITS)
+    numeric = text.rlike(NUMERIC_PATTERN)
     if parsable is not None:
         numeric = parsable & numeric
     status = (
         F.when(raw.isNull() | (raw == ""), F.lit(MISSING))
         .when(~numeric, F.lit(NON_NUMERIC))
-        .when(negative, F.lit(NEGATIVE))
-        .when(wide.isNull() | finest.isNull() | (finest >= F.lit(ROUNDS_TO_LIMIT)), F.lit(OUT_OF_RANGE))
+        .when(number.startswith("-") & mantissa.rlike("[1-9]"), F.lit(NEGATIVE))
+        .when(value.isNull() | (value > F.lit(ROUNDS_TO_LIMIT)), F.lit(OUT_OF_RANGE))
+        .when((value == F.lit(ROUNDS_TO_LIMIT)) & reached, F.lit(OUT_OF_RANGE))
         .otherwise(F.lit(OK))
     )
-    price = F.when(status == F.lit(OK), wide.cast(PRICE_TYPE))
-    return status, price
+    rows = rows.withColumn("price_status", status)
+    price = F.when(F.col("price_status") == F.lit(OK), value.cast(PRICE_TYPE))
+    return rows.withColumn("price", price).drop("_text", "_number", "_value")
 
 
 def half_up_quotient(numerator: Column | str, denominator: Column | str, scale: int = 2) -> Column:

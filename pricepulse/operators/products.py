@@ -64,14 +64,13 @@ def normalize_flat_products(rows: DataFrame) -> DataFrame:
     ctype = F.col("category_type")
     cat_missing = is_missing(cat) | (ctype == F.lit("null"))
     truthy = ~cat_missing & ~((ctype == F.lit("number")) & _number_is_zero(cat))
-    status, price = money.price_columns("price_raw")
-    return rows.select(
+    return money.with_price(rows, "price_raw").select(
         *rows.columns,
         F.when(ctype != F.lit("null"), strip_ws(cat)).alias("cat_name"),
         truthy.alias("cat_truthy"),
         ((ctype == F.lit("string")) & (cat == strip_ws(cat))).alias("cat_exact"),
-        status.alias("price_status"),
-        price.alias("price"),
+        "price_status",
+        "price",
         missing_fields(is_missing("product_id"), is_missing("title"), is_missing("price_raw"), cat_missing).alias("missing"),
     )
 

@@ -150,13 +150,17 @@ def payload_products(elements: DataFrame) -> DataFrame:
     )
 
 
+def _priced(elements: DataFrame) -> DataFrame:
+    objects = elements.where(F.col("element_type") == F.lit("object"))
+    return money.with_price(objects, "price_text", F.col("price_type").isin("string", "number"))
+
+
 def priced_products(elements: DataFrame) -> DataFrame:
     """The products of array bodies with title, category and parsed price."""
-    status, price = money.price_columns(F.col("price_text"), F.col("price_type").isin("string", "number"))
     text = F.col("category_text")
-    return elements.where(F.col("element_type") == F.lit("object")).select(
+    return _priced(elements).select(
         "run_id", F.col("fetched_at").alias("landed_at"), "position", F.col("id_text").alias("product_id"),
-        _title().alias("title"), text.alias("category"), "category_type", status.alias("price_status"), price.alias("price"),
+        _title().alias("title"), text.alias("category"), "category_type", "price_status", "price",
         ((F.col("category_type") == F.lit("string")) & (text == strip_ws(text))).alias("cat_exact"))
 
 
@@ -171,15 +175,13 @@ def normalize_payload_products(elements: DataFrame) -> DataFrame:
     present = ~ctype.isin("absent", "null")
     name = F.when(present, strip_ws(J.python_text(F.col("category_v"), ctype, ctext)))
     title_missing = (F.col("title_type") == F.lit("absent")) | (F.col("title_text") == F.lit(""))
-    price_ok_type = F.col("price_type").isin("string", "number")
-    status, price = money.price_columns(F.col("price_text"), price_ok_type)
-    return elements.where(F.col("element_type") == F.lit("object")).select(
+    return _priced(elements).select(
         "run_id", F.col("fetched_at").alias("landed_at"), "position", "source_endpoint",
         F.col("id_text").alias("product_id"),
         name.alias("cat_name"),
         J.is_truthy(F.col("category_v"), ctype, ctext).alias("cat_truthy"),
         ((ctype == F.lit("string")) & (ctext == strip_ws(ctext))).alias("cat_exact"),
-        status.alias("price_status"),
-        price.alias("price"),
+        "price_status",
+        "price",
         missing_fields(is_missing("id_text"), title_missing, is_missing("price_text"), ~present | (ctext == F.lit(""))).alias("missing"),
     )

@@ -1,4 +1,5 @@
-from decimal import Decimal
+import random
+from decimal import Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,7 +69,38 @@ def test_mean_is_exact_for_large_groups(spark):
 def test_range_is_tested_before_rounding(spark):
     rows = spark.createDataFrame([("9999999999.9949999999999",), ("9999999999.995",), ("9999999999." + "9" * 40,),
                                   ("9999999999.994" + "9" * 40,), ("1e10",), ("0." + "0" * 50 + "1",)], "raw string")
-    status, price = money.price_columns("raw")
-    got = rows.select(status, money.to_money(price)).collect()
+    got = money.with_price(rows, "raw").select("price_status", money.to_money("price")).collect()
     assert [r[0] for r in got] == ["ok", "out_of_range", "out_of_range", "ok", "out_of_range", "ok"]
     assert str(got[0][1]) == "9999999999.99"
+
+
+def literals(seed: int = 3) -> list[str]:
+    """Price texts of many forms, with values around the limits and extreme exponents."""
+    rng = random.Random(seed)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    out = ["12345678901234567890123456789012345678901e-30", "1e-9999999", "1e-99999999999", "1e99999999999", "0e99999999999",
+           "9999999999.99499999999999999999999999999999999", "9.999999999995e9", "999999999999500000e-8", "0.0" + "9" * 60 + "e12"]
+    for _ in range(600):
+        text = digits(rng.choice([0, 1, 5, 12, 45])) + rng.choice(["", "." + digits(rng.choice([0, 2, 14, 50]))])
+        out.append(rng.choice(["", "-", "+"]) + text + rng.choice(["", "", f"e{rng.randint(-60, 60)}", f"E-{rng.randint(0, 20000)}"]))
+    return out + [str(Decimal("9999999999.995") + Decimal(rng.randint(-9, 9)).scaleb(-rng.randint(3, 30))) for _ in range(100)]
+
+
+def test_every_literal_is_priced_like_a_decimal(spark):
+    def expected(text):
+        try:
+            value = Decimal(text)
+        except ArithmeticError:
+            return "non_numeric"
+        if value < 0:
+            return "negative"
+        return "out_of_range" if value >= Decimal("9999999999.995") else "ok"
+
+    texts = [t for t in literals() if t]
+    rows = money.with_price(spark.createDataFrame([(t,) for t in texts], "text string"), "text").withColumnRenamed(
+        "price_status", "status").collect()
+    assert {r["text"]: r["status"] for r in rows} == {t: expected(t) for t in texts}
+    with localcontext(prec=200):
+        for r in rows:
+            if r["status"] == "ok":
+                assert abs(r["price"] - Decimal(r["text"])) <= Decimal("5.1e-13")
