@@ -7,12 +7,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepulse.llm import fuse_filter
+from pricepulse.llm import fuse_filter, screening
+from pricepulse.llm.screening import build_filters, in_buckets
 from pricepulse.session import materialize
 
 SPACES = " \t\n\x0b\x0c\r"
-KEYS_PER_FILTER = 500_000
-SHIPPED_KEYS = 20_000_000  # repeated digests whose filter is small enough to go along with every task
 
 
 def normalised(text: Column) -> Column:
@@ -32,17 +31,7 @@ def text_groups(rows: DataFrame) -> DataFrame:
 
 
 def _bucketed(groups: DataFrame, buckets: int) -> DataFrame:
-    key = F.xxhash64("text_sha256")
-    return groups.withColumn("key", key).withColumn("bucket", F.pmod(key, F.lit(buckets)).cast("int"))
-
-
-def build_filters(stored: DataFrame) -> DataFrame:
-    """A snapshot's filters, one per bucket of digests: (bucket, filter)."""
-    def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = pdf["key"].to_numpy(np.int64).view(np.uint64)
-        return pd.DataFrame({"bucket": pdf["bucket"].iloc[:1], "filter": [fuse_filter.build(keys)]})
-
-    return stored.select("bucket", "key").groupBy("bucket").applyInPandas(build, "bucket int, filter binary")
+    return in_buckets(groups.withColumn("key", F.xxhash64("text_sha256")), buckets)
 
 
 def screen(incoming: DataFrame, filters: DataFrame) -> DataFrame:
@@ -61,7 +50,7 @@ def merge_groups(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     Only digests that pass the snapshot's filters are looked up in it.
     """
-    buckets = max(1, -(-stored.count() // KEYS_PER_FILTER))
+    buckets = max(1, -(-stored.count() // screening.KEYS_PER_FILTER))
     stored, incoming = _bucketed(stored, buckets), _bucketed(incoming, buckets)
     filters = materialize(build_filters(stored), "snapshot-filters")
     screened = materialize(incoming.join(screen(incoming, filters), "text_sha256"), "screened")
@@ -73,26 +62,6 @@ def merge_groups(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return joined.unionByName(screened.where("NOT maybe_stored").select("text_sha256", "best", "size"))
 
 
-def may_repeat(key: Column, repeated: DataFrame) -> Column:
-    """Whether ``key`` may be one of ``repeated``'s (``text_sha256``); always true if these are very many."""
-    many = repeated.count()
-    if many > SHIPPED_KEYS:
-        return F.lit(True)
-    buckets = max(1, -(-many // KEYS_PER_FILTER))
-    filters = {r["bucket"]: r["filter"] for r in build_filters(_bucketed(repeated, buckets)).collect()}
-
-    @F.pandas_udf("boolean")
-    def passes(keys: pd.Series) -> pd.Series:
-        keys = keys.to_numpy(np.int64)
-        found = np.zeros(len(keys), bool)
-        for bucket, blob in filters.items():
-            mine = keys % buckets == bucket
-            found[mine] = fuse_filter.contains(blob, keys[mine].view(np.uint64))
-        return pd.Series(found)
-
-    return passes(key)
-
-
 def check_bytes(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Digests with ``same``: whether all their texts are equal byte for byte.
 
@@ -100,9 +69,9 @@ def check_bytes(docs: DataFrame, groups: DataFrame) -> DataFrame:
     task then reduces the copies it holds, so a text with very many copies is
     not gathered in one place.
     """
-    repeated = materialize(groups.where("size > 1").select("text_sha256"), "repeated-digests")
+    repeated = materialize(groups.where("size > 1").select(F.xxhash64("text_sha256").alias("key")), "repeated-digests")
     text = docs.select(normalised(F.col("text")).alias("text")).withColumn("text_sha256", F.sha2("text", 256))
-    return text.where(may_repeat(F.xxhash64("text_sha256"), repeated)).groupBy("text_sha256").agg(
+    return text.where(screening.may_be_in(F.xxhash64("text_sha256"), repeated)).groupBy("text_sha256").agg(
         (F.min("text") == F.max("text")).alias("same"))
 
 

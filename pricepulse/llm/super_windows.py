@@ -31,6 +31,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricepulse.llm.screening import may_be_in
+from pricepulse.session import materialize
+
 KINDS = {T.LongType: pa.int64(), T.StringType: pa.string(), T.BinaryType: pa.binary()}
 BASE = 0x9E3779B97F4A7C15
 BATCH_BYTES = 4_000_000
@@ -420,13 +423,16 @@ def repeated_spans(docs: DataFrame, windows: Windows, mark: Callable[[Bucket, Wi
 def with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Texts as UTF-8 with the runs found in them (``begins``, ``ends``).
 
-    The other columns of ``docs`` travel as the struct ``row``.
+    The other columns of ``docs`` travel as the struct ``row``.  Most texts
+    without a run are told by a filter and need not be sent anywhere.
     """
-    by_doc = found.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    by_doc = materialize(found.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "found-runs")
     rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"),
                        F.encode("text", "UTF-8").alias("text"))
-    return rows.join(by_doc, F.col("row.doc_id") == F.col("doc_id"), "left").select(
-        "row", "text", F.col("spans.begin").alias("begins"), F.col("spans.end").alias("ends"))
+    has_runs = may_be_in(F.xxhash64("row.doc_id"), by_doc.select(F.xxhash64("doc_id").alias("key")))
+    joined = rows.where(has_runs).join(by_doc, F.col("row.doc_id") == F.col("doc_id"), "left").select("row", "text", "spans")
+    whole = rows.where(~has_runs).withColumn("spans", F.lit(None).cast(by_doc.schema["spans"].dataType))
+    return joined.unionByName(whole).select("row", "text", F.col("spans.begin").alias("begins"), F.col("spans.end").alias("ends"))
 
 
 def map_spans(docs: DataFrame, found: DataFrame, run: Callable[[bytes, np.ndarray, np.ndarray], tuple],

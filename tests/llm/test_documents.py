@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricepulse.llm import bpe, exact_dedup, packing, quality, queries, sharding, simhash
+from pricepulse.llm import bpe, exact_dedup, packing, quality, queries, screening, sharding, simhash
 from tests.llm.corpus import by_id, odd_texts, table
 
 ROWS = odd_texts()
@@ -46,9 +46,9 @@ def test_only_one_of_repeated_rows_stays(spark):
 def test_filter_of_repeated_digests_loses_none(spark, monkeypatch):
     """With many copies, or more than a filter is made for, the result is the same."""
     rows = [(i, f"text {i % 700} " * (i % 3 + 1)) for i in range(2000)]
-    monkeypatch.setattr(exact_dedup, "KEYS_PER_FILTER", 100)
+    monkeypatch.setattr(screening, "KEYS_PER_FILTER", 100)
     want = sorted(map(tuple, exact_dedup.deduplicate(table(spark, rows)).collect()))
-    monkeypatch.setattr(exact_dedup, "SHIPPED_KEYS", 10)
+    monkeypatch.setattr(screening, "SHIPPED_KEYS", 10)
     assert sorted(map(tuple, exact_dedup.deduplicate(table(spark, rows)).collect())) == want
 
 
