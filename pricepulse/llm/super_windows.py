@@ -37,6 +37,7 @@ from pricepulse.session import materialize
 KINDS = {T.LongType: pa.int64(), T.StringType: pa.string(), T.BinaryType: pa.binary()}
 BASE = 0x9E3779B97F4A7C15
 BATCH_BYTES = 4_000_000
+UNITS_AT_ONCE = 1 << 18  # units whose windows are found together
 BUCKET_BYTES = 2_000_000  # text of the documents whose windows one bucket gets, on average
 SINGLE_WINDOWS = 40_000  # windows that travel one by one, in each of their buckets on average
 FEWEST_GROUPS, GROUP_BUCKETS = 256, 40  # groups, where there are enough buckets, and buckets in each at most
@@ -57,8 +58,8 @@ class Windows:
     def units(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First byte and end of each unit of a packed text; words are joined by one space."""
         if not self.words:
-            starts = np.arange(len(packed))
-            return starts, starts + 1
+            places = np.arange(len(packed) + 1)
+            return places[:-1], places[1:]
         spaces = np.flatnonzero(packed == 32)
         return np.append(0, spaces + 1), np.append(spaces, len(packed))
 
@@ -144,20 +145,35 @@ def cut_strings(packed: np.ndarray, counts: np.ndarray, windows: Windows) -> tup
     """The strings of joined texts with ``counts`` units each.
 
     Returns, per string: its minimiser, its text, the unit of the text it
-    starts at, its number of windows, and its first byte and end.
+    starts at, its number of windows, and its first byte and end.  Long inputs
+    are cut block by block, so that memory stays small; a string that crosses
+    the end of a block becomes two.
     """
     starts, ends = windows.units(packed)
     if len(starts) < windows.length:
         return (np.zeros(0, np.int64),) * 6
-    smallest = sliding_minimum(windows.grams(packed, starts, ends), windows.length - windows.gram + 1)
-    text_of = np.repeat(np.arange(len(counts)), counts)
+    blocks = [_cut_block(packed, starts, ends, first, counts, windows)
+              for first in range(0, len(starts) - windows.length + 1, UNITS_AT_ONCE)]
+    return tuple(map(np.concatenate, zip(*blocks)))
+
+
+def _cut_block(packed: np.ndarray, starts: np.ndarray, ends: np.ndarray, begin: int, counts: np.ndarray,
+               windows: Windows) -> tuple[np.ndarray, ...]:
+    """The strings of the windows that start at the UNITS_AT_ONCE units from ``begin`` on."""
+    end = min(begin + UNITS_AT_ONCE + windows.length - 1, len(starts))
+    starts, ends = starts[begin:end], ends[begin:end]
+    grams = windows.grams(packed[starts[0]:ends[-1]], starts - starts[0], ends - starts[0])
+    smallest = sliding_minimum(grams, windows.length - windows.gram + 1)
+    text_ends = np.cumsum(counts)
+    text_begins = text_ends - counts
+    here = np.minimum(text_ends, end) - np.maximum(text_begins, begin)
+    text_of = np.repeat(np.arange(len(counts)), np.maximum(here, 0))
     inside = text_of[:len(smallest)] == text_of[windows.length - 1:]
     first = inside.copy()
     first[1:] &= ~inside[:-1] | (smallest[1:] != smallest[:-1]) | (text_of[1:len(smallest)] != text_of[:len(smallest) - 1])
     at = np.flatnonzero(first)
     stops = np.flatnonzero(inside & np.append(first[1:] | ~inside[1:], True))
-    begins = np.cumsum(counts) - counts
-    return (smallest[at], text_of[at], at - begins[text_of[at]], stops - at + 1, starts[at],
+    return (smallest[at], text_of[at], begin + at - text_begins[text_of[at]], stops - at + 1, starts[at],
             ends[stops + windows.length - 1])
 
 
@@ -328,7 +344,7 @@ def send_windows(docs: DataFrame, windows: Windows, routes: Routes) -> DataFrame
                 rows.append([int(part.buckets[0] % groups),
                              _squeeze(part.buckets[new], np.diff(new, append=len(mine)),
                                       np.add.reduceat(part.ends - part.starts + gap, new)),
-                             _squeeze(part.docs, part.firsts, part.counts), zstandard.compress(text, 6), None])
+                             _squeeze(part.docs, part.firsts, part.counts), zstandard.compress(text, 3), None])
         if copy.any():
             rows[int(ids[0]) % len(rows)][-1] = _squeeze(*_runs(found[copy]))
         columns = list(zip(*rows)) or [[]] * 5

@@ -97,6 +97,29 @@ def test_more_buckets_send_no_more(spark, sf01, length, gram, words):
     assert sent[1] < 1.1 * sent[0]
 
 
+@pytest.mark.parametrize("length, gram, words", [(50, 10, False), (13, 2, True)])
+def test_blocks_cut_the_same_windows(monkeypatch, length, gram, words):
+    """Each window has the same minimiser and bytes however many units are cut at once."""
+    windows = super_windows.Windows(length, gram, words)
+    whole, counts, _ = super_windows._joined([(text or "").encode() for _, text in odd_texts()], windows)
+    packed = np.frombuffer(whole, np.uint8)
+    begins, ends = windows.units(packed)
+
+    def cut():
+        found = {}
+        for key, text, first, count, start, end in zip(*super_windows.cut_strings(packed, counts, windows)):
+            at = np.searchsorted(begins, start)
+            assert ends[at + count + length - 2] == end
+            found.update({(text, first + i): (key, begins[at + i]) for i in range(count)})
+        return found
+
+    want = cut()
+    assert len(want) == np.maximum(counts - length + 1, 0).sum()
+    for units in (1, 97):
+        monkeypatch.setattr(super_windows, "UNITS_AT_ONCE", units)
+        assert cut() == want
+
+
 def test_cleaned_rows_keep_their_columns(spark):
     docs = table(spark, odd_texts())
     cleaned = substring_dedup.remove_repeats(docs)
