@@ -37,11 +37,12 @@ from pricepulse.session import materialize
 KINDS = {T.LongType: pa.int64(), T.StringType: pa.string(), T.BinaryType: pa.binary()}
 BASE = 0x9E3779B97F4A7C15
 BATCH_BYTES = 4_000_000
+ROWS_AT_ONCE = 500  # rows of an Arrow batch that are copied into Python together
 UNITS_AT_ONCE = 1 << 18  # units whose windows are found together
-BUCKET_BYTES = 2_000_000  # text of the documents whose windows one bucket gets, on average
+BUCKET_BYTES = 500_000  # text of the documents whose windows one bucket gets, on average
 SINGLE_WINDOWS = 40_000  # windows that travel one by one, in each of their buckets on average
-FEWEST_GROUPS, GROUP_BUCKETS = 256, 40  # groups, where there are enough buckets, and buckets in each at most
-MOST_CELLS = 1 << 20
+FEWEST_GROUPS, GROUP_BUCKETS = 256, 80  # groups, where there are enough buckets, and buckets in each at most
+CELL_BUCKETS, MOST_CELLS = 4, 1 << 20  # buckets for each cell in which windows are counted, and cells at most
 AVOID, SPREAD = 1.5, 2.0  # a cell is full with so many times the average number of windows
 LAST = np.uint64(1 << 63)  # added to the hashes of avoided grams
 
@@ -204,8 +205,8 @@ def _batches(stream: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np
         return [texts[i] for i in order], numbers[order]
 
     texts, ids, held = [], [], 0
-    for batch in stream:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+    for rows in (batch.slice(at, ROWS_AT_ONCE) for batch in stream for at in range(0, len(batch), ROWS_AT_ONCE)):
+        for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()):
             texts.append(text)
             ids.append(doc_id)
             held += len(text)
@@ -263,9 +264,9 @@ class Routes:
 
 def balance(docs: DataFrame, windows: Windows, buckets: int) -> tuple[Windows, Routes]:
     """``windows`` with the grams to avoid, and the routes of all windows."""
-    cells = min(buckets, MOST_CELLS)
+    cells = min(-(-buckets // CELL_BUCKETS), MOST_CELLS)
     none = Routes(buckets, np.zeros(cells, bool))
-    if buckets <= AVOID:
+    if cells <= AVOID:
         return windows, none
     counts = window_counts(docs, windows, cells)
     full = counts > AVOID * counts.mean()
