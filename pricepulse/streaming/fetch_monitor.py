@@ -21,6 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pricepulse.operators.fetch_log import is_failure
 from pricepulse.sources.tables import FETCH_ATTEMPTS
 
+STATE_PARTITIONS = 16  # each opens and commits its state in every micro-batch, however few rows arrive
+
 HOURLY = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("attempts", T.LongType()),
@@ -39,8 +41,12 @@ def hourly_counts(attempts: DataFrame) -> DataFrame:
 
 
 def start_hourly_failure_monitor(spark: SparkSession, log_dir: str, output_dir: str, checkpoint_dir: str,
-                                 files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the monitor over Parquet files landing in ``log_dir``."""
+                                 files_per_batch: int = 1, available_now: bool = True,
+                                 state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+    """Start the monitor over Parquet files landing in ``log_dir``.
+
+    ``state_partitions`` counts from the first start on; a checkpoint keeps its number.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     stream = (spark.readStream.schema(FETCH_ATTEMPTS).option("maxFilesPerTrigger", files_per_batch)
@@ -52,7 +58,12 @@ def start_hourly_failure_monitor(spark: SparkSession, log_dir: str, output_dir:
     writer = (hourly_counts(stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(append_changes))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    try:
+        return writer.start()  # the stream keeps a copy of the settings
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def read_hourly_failures(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ All landed rows are made up for the tests.
 """
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pricepulse.plans.warehouse import Warehouse
 from pricepulse.sources.tables import FEED_PAYLOADS, FETCH_ATTEMPTS
 from pricepulse.streaming import refresh
-from pricepulse.streaming.fetch_monitor import read_hourly_failures, start_hourly_failure_monitor
+from pricepulse.streaming.fetch_monitor import STATE_PARTITIONS, read_hourly_failures, start_hourly_failure_monitor
 from pricepulse.streaming.refresh import publish_payload_batch, start_payload_refresh
 from tests.builders import products
 
@@ -35,6 +36,20 @@ def test_monitor_counts_late_and_repeated_rows_once_across_restarts(spark, scrat
     assert got == {H: (3, 2), H + dt.timedelta(hours=1): (1, 1)}
 
 
+def test_monitor_keeps_few_state_partitions_and_leaves_the_session_as_it_was(spark, scratch_dir):
+    """Each partition opens and commits its state in every micro-batch, so there are few of them."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        spark.createDataFrame([attempt(1, 5, 200)], FETCH_ATTEMPTS).write.parquet(f"{scratch_dir}/log/a")
+        start_hourly_failure_monitor(spark, f"{scratch_dir}/log", f"{scratch_dir}/out", f"{scratch_dir}/ckpt").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for operator in (0, 1):
+        assert len([d for d in os.listdir(f"{scratch_dir}/ckpt/state/{operator}") if d.isdigit()]) == STATE_PARTITIONS
+
+
 def body(*items):
     return "[" + ",".join(
         f'{{"id": {i}, "title": "t{i}", "price": {p}, "category": "{c}"}}' for i, p, c in items) + "]"
