@@ -12,16 +12,19 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FETCHED = "run_id string, source_endpoint string, fetched_at timestamp, body string, tries int, error string"
+FETCHED_ARROW = pa.schema([("run_id", pa.string()), ("source_endpoint", pa.string()), ("fetched_at", pa.timestamp("us", "UTC")),
+                           ("body", pa.string()), ("tries", pa.int32()), ("error", pa.string())])
+BATCH_CHARS = 4_000_000  # fetched text that a task holds before it passes the rows on
 
 
 @dataclass(frozen=True)
@@ -86,7 +89,20 @@ def failure(answer: Answer, timeout: float) -> str | None:
     return None if all(isinstance(product, dict) for product in catalog) else "not_an_object"
 
 
-def fetch_all(requests: list[dict[str, Any]], transport: Transport, retry: Retry, sleep: Callable[[float], None],
+class Requests(Sequence):
+    """The rows of an Arrow batch, each made into Python values only while it is in use."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.batch = batch
+
+    def __len__(self) -> int:
+        return self.batch.num_rows
+
+    def __getitem__(self, i: int) -> dict[str, Any]:
+        return self.batch.slice(i, 1).to_pylist()[0]
+
+
+def fetch_all(requests: Sequence[dict[str, Any]], transport: Transport, retry: Retry, sleep: Callable[[float], None],
               clock: Callable[[], float]) -> Iterator[tuple]:
     """Rows of ``FETCHED``, as requests are done.  While one waits for its next try, others are made."""
     started, queue = clock(), [(0.0, i, 1, 0.0) for i in range(len(requests))]
@@ -94,15 +110,32 @@ def fetch_all(requests: list[dict[str, Any]], transport: Transport, retry: Retry
         due, i, attempt, spent = heapq.heappop(queue)
         if (pause := due - (clock() - started)) > 0:
             sleep(pause)
-        answer = transport(requests[i], attempt, retry.timeout)
+        request = requests[i]
+        answer = transport(request, attempt, retry.timeout)
         error = failure(answer, retry.timeout)
         spent += min(answer.seconds, retry.timeout)
         if error and attempt < retry.tries:
             wait = retry.wait_after(attempt)
             heapq.heappush(queue, (clock() - started + wait, i, attempt + 1, spent + wait))
             continue
-        at = requests[i]["requested_at"] + timedelta(seconds=spent)
-        yield requests[i]["run_id"], requests[i]["source_endpoint"], at, None if error else answer.body, attempt, error
+        at = request["requested_at"] + timedelta(seconds=spent)
+        yield request["run_id"], request["source_endpoint"], at, None if error else answer.body, attempt, error
+
+
+def in_batches(rows: Iterable[tuple], most: int = BATCH_CHARS) -> Iterator[pa.RecordBatch]:
+    """Rows of ``FETCHED`` as Arrow batches, each passed on once it holds ``most`` characters of bodies."""
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), FETCHED_ARROW)], schema=FETCHED_ARROW)
+
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[3] or "")
+        if size >= most:
+            yield batch()
+            held, size = [], 0
+    if held:
+        yield batch()
 
 
 def fetch_catalogs(requests: DataFrame, transport: Transport = over_http, retry: Retry = Retry(),
@@ -112,13 +145,11 @@ def fetch_catalogs(requests: DataFrame, transport: Transport = over_http, retry:
     ``requests`` has ``run_id``, ``source_endpoint``, ``requested_at`` and what
     ``transport`` needs.  Write the result once; each further use would fetch again.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = [part.split()[0] for part in FETCHED.split(", ")]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = list(fetch_all(batch.to_dict("records"), transport, retry, sleep, clock))
-            yield pd.DataFrame(rows, columns=columns)
+            yield from in_batches(fetch_all(Requests(batch), transport, retry, sleep, clock))
 
-    return requests.mapInPandas(run, FETCHED)
+    return requests.mapInArrow(run, FETCHED)
 
 
 def recorded_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from pricepulse.plans import jobs
-from pricepulse.sources.fetching import Answer, Retry, fetch_all, fetch_catalogs, from_record, recorded_requests
+from pricepulse.sources.fetching import Answer, Retry, fetch_all, fetch_catalogs, from_record, in_batches, recorded_requests
 from pricepulse.sources.tables import FEED_RESPONSES
 
 AT = dt.datetime(2026, 6, 2, 6, 0)
@@ -42,6 +42,14 @@ def test_other_requests_are_made_while_one_waits():
     assert asked == [("a", 0.0), ("b", 0.0), ("a", 60.0)]
 
 
+def test_bodies_are_passed_on_while_others_are_fetched():
+    made = []
+    rows = (made.append(i) or (f"r{i}", "e", AT, "[" + " " * 98 + "]", 1, None) for i in range(10))
+    batches = in_batches(rows, most=300)
+    assert next(batches).num_rows == 3 == len(made)
+    assert [b.num_rows for b in batches] == [3, 3, 1]
+
+
 @pytest.mark.parametrize("status, body, milliseconds, error", [
     (200, '[{"id": 1}]', 5, None), (203, "[]", 5, None), (200, "[]", 30_001, "timeout"), (None, None, 30_000, "timeout"),
     (404, "[]", 5, "http_404"), (200, "[1, 2", 5, "malformed_payload"), (200, None, 5, "malformed_payload"),
