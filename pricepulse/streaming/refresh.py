@@ -26,10 +26,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricepulse.operators.products import LANDING
-from pricepulse.plans.catalog import FlatCatalog, PayloadCatalog
+from pricepulse.plans.catalog import PRODUCT_COLUMNS, FlatCatalog, PayloadCatalog
 from pricepulse.plans.publish import landing_publish_id, publish, stamp_metrics
 from pricepulse.plans.warehouse import Warehouse
-from pricepulse.session import table_exists
+from pricepulse.session import materialize, table_exists
 from pricepulse.sources.tables import FEED_PAYLOADS, FEED_PRODUCTS
 
 STREAM_TOKEN = "stream"
@@ -111,7 +111,7 @@ def _read_pending(spark: SparkSession, warehouse: Warehouse, epoch_id: int) -> D
 
 
 def _publish_products(spark, warehouse, rows, runs, endpoints, publish_time) -> None:
-    catalog = FlatCatalog(rows)
+    catalog = FlatCatalog(rows.select(*PRODUCT_COLUMNS))
     stamped = stamp_metrics(catalog.metrics, runs, endpoints, publish_time)
     publish(spark, warehouse, stamped, catalog.verdicts, publish_time, "products", token=STREAM_TOKEN)
 
@@ -124,18 +124,18 @@ def publish_product_batch(spark: SparkSession, warehouse: Warehouse, batch: Data
     the others are written to this epoch's pending table for the next batch.
     """
     publish_time = publish_time or _now()
-    rows = _read_pending(spark, warehouse, epoch_id).unionByName(batch).distinct()
+    rows = _read_pending(spark, warehouse, epoch_id).unionByName(batch)
     log = _landing_log(spark, warehouse).where((F.col("kind") == "products") & (F.col("epoch") < epoch_id))
-    rows = rows.withColumn("publish_id", landing_publish_id(STREAM_TOKEN, "products")) \
-        .join(log.select("publish_id"), "publish_id", "left_anti").drop("publish_id")
-    newest = rows.agg(F.max("landed_at")).first()[0]
+    landings = rows.select(*LANDING).distinct().withColumn("publish_id", landing_publish_id(STREAM_TOKEN, "products"))
+    # One small row per landing, so that the product rows are read only to keep or to publish them.
+    landings = materialize(landings.join(log.select("publish_id"), "publish_id", "left_anti").select(*LANDING), "open-landings")
+    newest = landings.agg(F.max("landed_at")).first()[0]
+    waiting = rows.join(landings.where(F.col("landed_at") >= F.lit(newest)), LANDING, "left_semi")
+    waiting.distinct().write.mode("append").parquet(_pending_path(warehouse, epoch_id))
     if newest is None:
-        rows.write.mode("append").parquet(_pending_path(warehouse, epoch_id))
         return
-    complete = rows.where(F.col("landed_at") < F.lit(newest))
-    rows.where(F.col("landed_at") >= F.lit(newest)).write.mode("append").parquet(_pending_path(warehouse, epoch_id))
-    claimed = _claim_landings(spark, warehouse, complete, "products", epoch_id)
-    _publish_products(spark, warehouse, complete.join(claimed, LANDING, "left_semi"), runs, endpoints, publish_time)
+    claimed = _claim_landings(spark, warehouse, landings.where(F.col("landed_at") < F.lit(newest)), "products", epoch_id)
+    _publish_products(spark, warehouse, rows.join(claimed, LANDING, "left_semi"), runs, endpoints, publish_time)
 
 
 def start_product_refresh(spark: SparkSession, landing_dir: str, warehouse: Warehouse, runs: DataFrame,

@@ -106,3 +106,15 @@ def test_stop_while_draining_loses_no_landing(spark, scratch_dir, monkeypatch):
     for _ in range(2):
         refresh.drain_pending_products(spark, wh, runs, endpoints)
         assert sorted((r["run_id"], float(r["avg_price"])) for r in wh.history(spark).collect()) == [("r1", 20.0), ("r2", 7.0)]
+
+
+def test_copy_with_another_image_counts_once(spark, scratch_dir):
+    """As in the daily job, rows are copies if they agree in all that the job reads."""
+    wh = Warehouse(f"{scratch_dir}/wh")
+    runs = spark.createDataFrame([("r1", 1, dt.date(2026, 6, 1))], "run_id string, source_id long, logical_date date")
+    endpoints = spark.createDataFrame([(1, "https://shop.test/p")], "source_id long, source_endpoint string")
+    rows = products(spark, [("a", 10), ("a", 30)], "r1", H)
+    copy = rows.where("position = 1").withColumn("image_url", F.lit("other"))
+    batch = rows.unionByName(copy).unionByName(products(spark, [("a", 7)], "r2", H + dt.timedelta(hours=1)))
+    refresh.publish_product_batch(spark, wh, batch, runs, endpoints, epoch_id=0)
+    assert [(float(r["avg_price"]), r["product_count"]) for r in wh.history(spark).collect()] == [(20.0, 2)]
