@@ -113,12 +113,13 @@ def score(texts: list[bytes], classifier: Classifier, places: np.ndarray) -> np.
     return 1 / (1 + np.exp(-np.clip(out + classifier.bias, -30, 30)))
 
 
-def _sample(texts: DataFrame, rows: int, long_share: float | None = None) -> tuple[DataFrame, float]:
+def _sample(sizes: DataFrame, rows: int, long_share: float | None = None) -> tuple[DataFrame, float]:
     """The ids of at most ``rows`` texts, always the same ones, and the share of long texts among them.
 
+    ``sizes`` has each text's ``doc_id`` and ``bytes``; the texts themselves are not sent anywhere.
     Long texts fill up the sample, or make up the share ``long_share`` of it.
     """
-    ids = materialize(texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("bytes")), "text-sizes")
+    ids = materialize(sizes.groupBy("doc_id").agg(F.max("bytes").alias("bytes")), "text-sizes")
     is_long = F.col("bytes") > LEARNING_BYTES
     short = ids.where(~is_long).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     found = short.count()
@@ -150,8 +151,9 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, rows: int = LEARNING_
         table = map_texts(chosen, run, "features array<int>").orderBy("doc_id").toArrow()
         return [np.array(f.values, np.int64) for f in table.column("features")]
 
-    confirmed, long_share = _sample(texts.join(allowed.where(toxic).select("doc_id").distinct(), "doc_id", "left_semi"), rows)
-    return train(features(confirmed), features(_sample(texts, rows, long_share)[0]), prior)
+    sizes = texts.select("doc_id", F.octet_length("text").alias("bytes"))
+    confirmed, long_share = _sample(sizes.join(allowed.where(toxic).select("doc_id").distinct(), "doc_id", "left_semi"), rows)
+    return train(features(confirmed), features(_sample(sizes, rows, long_share)[0]), prior)
 
 
 def score_documents(docs: DataFrame, classifier: Classifier) -> DataFrame:

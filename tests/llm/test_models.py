@@ -90,6 +90,27 @@ def test_toxicity_of_held_out_texts(spark):
     assert toxicity.score_documents(docs.limit(0), classifier).count() == 0
 
 
+def test_texts_are_not_joined_to_choose_what_to_learn(spark, monkeypatch):
+    """Ids and sizes are enough for that."""
+    joined = []
+
+    def look(node):
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Join":
+            joined.append({c.output().apply(i).name() for c in children for i in range(c.output().size())})
+        for child in children:
+            look(child)
+
+    def materialize(df, name):
+        look(df._jdf.queryExecution().optimizedPlan())
+        return df
+
+    monkeypatch.setattr(toxicity, "materialize", materialize)
+    docs = table(spark, [(i, f"word{i}") for i in range(20)])
+    toxicity.fit(docs, spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int"), F.col("doc_id") > 3)
+    assert joined and not any("text" in columns for columns in joined)
+
+
 @pytest.mark.parametrize("clean_words", [40, 6000])
 def test_long_toxic_texts_are_learnt(spark, clean_words):
     """All confirmed texts are long; the insult is made up for the test."""
