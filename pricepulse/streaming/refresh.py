@@ -4,7 +4,7 @@ Both jobs read landed files with Structured Streaming and publish each
 micro-batch with ``plans.publish.publish`` from ``foreachBatch``; the stream's
 checkpoint makes a restart resume after the last committed batch.
 
-A landing log in the warehouse (``landings/``) records every landing the
+A landing log in the warehouse (``taken_landings/``) records every landing the
 stream has taken, with the epoch that first took it.  A landing that shows
 up again in a later batch (a shipped copy) is skipped, so it appends no
 history and changes no metric.  A batch replayed after a crash re-runs its
@@ -44,7 +44,7 @@ LANDING_LOG = T.StructType([
 
 
 def _log_path(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/landings"
+    return f"{warehouse.root}/taken_landings"
 
 
 def _landing_log(spark: SparkSession, warehouse: Warehouse) -> DataFrame:

@@ -118,3 +118,17 @@ def test_copy_with_another_image_counts_once(spark, scratch_dir):
     batch = rows.unionByName(copy).unionByName(products(spark, [("a", 7)], "r2", H + dt.timedelta(hours=1)))
     refresh.publish_product_batch(spark, wh, batch, runs, endpoints, epoch_id=0)
     assert [(float(r["avg_price"]), r["product_count"]) for r in wh.history(spark).collect()] == [(20.0, 2)]
+
+
+def test_late_copy_of_a_rejected_landing_is_not_published(spark, scratch_dir):
+    wh = Warehouse(f"{scratch_dir}/wh")
+    runs = spark.createDataFrame([(f"r{i}", 1, dt.date(2026, 6, i)) for i in range(1, 5)],
+                                 "run_id string, source_id long, logical_date date")
+    endpoints = spark.createDataFrame([(1, "https://shop.test/p")], "source_id long, source_endpoint string")
+    rejected = products(spark, [("a", 10), ("a", "free")], "r1", H)
+    valid = [products(spark, [("a", 7)], f"r{i}", H + dt.timedelta(hours=i)) for i in range(2, 5)]
+    first = rejected.unionByName(valid[0]).unionByName(valid[1])
+    refresh.publish_product_batch(spark, wh, first, runs, endpoints, epoch_id=0)
+    later = rejected.where("position = 1").unionByName(valid[2])
+    refresh.publish_product_batch(spark, wh, later, runs, endpoints, epoch_id=1)
+    assert sorted(r["run_id"] for r in wh.history(spark).collect()) == ["r2", "r3"]
