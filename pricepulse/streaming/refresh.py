@@ -63,7 +63,7 @@ def _claim_landings(spark: SparkSession, warehouse: Warehouse, landings: DataFra
     ids = landings.select(*LANDING).distinct().withColumn("publish_id", landing_publish_id(STREAM_TOKEN, kind))
     log = _landing_log(spark, warehouse).where(F.col("kind") == kind)
     earlier = log.where(F.col("epoch") < epoch_id).select("publish_id")
-    mine = ids.join(earlier, "publish_id", "left_anti")
+    mine = materialize(ids.join(earlier, "publish_id", "left_anti"), "claimed-landings")  # read again by each later step
     new = mine.join(log.select("publish_id"), "publish_id", "left_anti")
     new.select("publish_id", F.lit(kind).alias("kind"), *LANDING, F.lit(epoch_id).cast("long").alias("epoch")) \
         .write.mode("append").parquet(_log_path(warehouse))

@@ -1,6 +1,7 @@
 import pytest
 
 from pricepulse.plans.catalog import PayloadCatalog
+from pricepulse.sources.tables import FEED_PAYLOADS
 from tests.builders import payloads
 
 GOOD = '{"id": 1, "title": "Earbuds", "price": 19.99, "category": "audio", "extra": {"ignored": true}}'
@@ -82,3 +83,31 @@ def test_body_parsed_by_element(spark, monkeypatch):
     assert [r["verdict"] for r in catalog.checks.orderBy("run_id").collect()] == [
         "ok", "not_an_object", "malformed_payload", "malformed_payload"]
     assert catalog.products.where("run_id = 'json/run-0'").count() == 2
+
+
+def test_verdicts_and_metrics_read_each_body_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(row):
+        reads.add(1)
+        return row
+
+    rows = payloads(spark, [f"[{GOOD}]", f"[{GOOD}, 7]", "[1"]).collect()
+    catalog = PayloadCatalog(spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(read), FEED_PAYLOADS))
+    assert [r["error"] for r in catalog.verdicts.orderBy("run_id").collect()] == [None, "not_an_object", "malformed_payload"]
+    assert [r["product_count"] for r in catalog.metrics.collect()] == [1]
+    assert reads.value == len(rows)
+
+
+@pytest.mark.parametrize("price, category, stored", [
+    ("19.90", '"a"', ("a", "19.90")), ("1e2", '"a"', ("a", "100.00")), ("12.50", "1.50", ("1.50", None)),
+    ("1.00499999999999999999999999999999999999999", '"a"', ("a", "1.01")), ("9999999999.994", '"a"', ("a", "9999999999.99")),
+    ("1234567890.005e0", '"a"', ("a", "1234567890.01")), ("-0", '"a"', ("a", "0.00")),
+])
+def test_numbers_count_as_written(spark, price, category, stored):
+    catalog = PayloadCatalog(payloads(spark, [f'[{{"id": 1, "title": 2, "price": {price}, "category": {category}}}]']))
+    name, mean = stored
+    if mean is None:  # a number is no exact match of its own name
+        assert catalog.verdicts.first()["error_category"] == name
+    else:
+        assert [(r["category"], str(r["avg_price"])) for r in catalog.metrics.collect()] == [(name, mean)]
